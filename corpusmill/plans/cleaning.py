@@ -101,3 +101,48 @@ def cleaning_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Eight quality metrics of the raw corpus and its aggressive cleaning."""
     corpus = _corpus(spark, root)
     return quality.cleaning_comparison(corpus, cleaned_corpus(spark, corpus, "aggressive"))
+
+
+# Reference SQL (DuckDB dialect) for the deterministic row filters; the tests
+# run it over the same parquet tables and compare row sets.
+NORMALIZE_LABELS_SQL = """
+with m(k, v) as (values ('positive', 'pos'), ('1', 'pos'), ('true', 'pos'),
+                        ('negative', 'neg'), ('0', 'neg'), ('false', 'neg'))
+select row_id, label as raw_label, coalesce(m.v, label) as label
+from corpus left join m on lower(corpus.label) = m.k
+"""
+
+DEDUP_EXACT_SQL = """
+select row_id, text, label, source, collected_at from corpus
+qualify row_number() over (partition by text order by row_id) = 1
+"""
+
+DEDUP_NORMALIZED_SQL = r"""
+select row_id, text, label, source, collected_at from corpus
+qualify row_number() over (
+  partition by trim(regexp_replace(lower(text),
+    '[\x{9}-\x{d}\x{1c}-\x{1f}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+',
+    ' ', 'g'), ' ')
+  order by row_id) = 1
+"""
+
+FILTER_IQR_SQL = """
+with q as (select quantile_cont(length(text), 0.25) as q1, quantile_cont(length(text), 0.75) as q3
+           from corpus where text is not null)
+select row_id, text, label, source, collected_at from corpus, q
+where text is not null and length(text) between q1 - 1.5 * (q3 - q1) and q3 + 1.5 * (q3 - q1)
+"""
+
+ZSCORE_FILTER_SQL = """
+with s as (select avg(length(text)) as m, stddev_samp(length(text)) as sd from corpus where text is not null)
+select row_id, text, label, source, collected_at from corpus, s
+where text is not null and (sd is null or sd = 0 or abs(length(text) - m) <= 3 * sd)
+"""
+
+NULL_EMPTY_POLICY_SQL = """
+select row_id, text, label, source, collected_at from corpus
+where text is not null and length(trim(text, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)
+  ||chr(30)||chr(31)||' '||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)
+  ||chr(8196)||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)
+  ||chr(8239)||chr(8287)||chr(12288))) > 0
+"""

@@ -115,3 +115,164 @@ def top_words_by_class(spark: SparkSession, root: str) -> DataFrame:
 def script_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of Cyrillic, Latin, mixed and other texts."""
     return profile.script_mix(_corpus(spark, root))
+
+
+# Reference SQL (DuckDB dialect) for the deterministic corpus measures; the
+# tests run it over the same parquet tables and compare results.
+_WS = r"[\x{9}-\x{d}\x{1c}-\x{1f}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WS_CHARS_SQL = ("chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||' '||chr(133)"
+                 "||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)"
+                 "||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)"
+                 "||chr(8287)||chr(12288)")
+_KEY = f"trim(regexp_replace(lower(text), '{_WS}+', ' ', 'g'), ' ')"
+_ENTITY_OR_TAG = r"regexp_matches(text, '&([A-Za-z]+|#[0-9]+);') or regexp_matches(text, '<[^>]{1,60}>')"
+
+MISSING_VALUES_SQL = """
+select * from (
+  select 'row_id' as "column", count(*) filter (where row_id is null) as n_missing from corpus
+  union all select 'text', count(*) filter (where text is null) from corpus
+  union all select 'source', count(*) filter (where source is null) from corpus
+  union all select 'collected_at', count(*) filter (where collected_at is null) from corpus
+) where n_missing > 0
+"""
+
+EXACT_DUPLICATES_SQL = """
+select count(*) as n_rows, count(text) as n_texts, count(text) - count(distinct text) as n_duplicates
+from corpus
+"""
+
+NEAR_DUPLICATES_SQL = f"""
+select greatest(count(distinct text) - count(distinct {_KEY}), 0) as n_near from corpus where text is not null
+"""
+
+EMPTY_SHORT_LONG_SQL = f"""
+select count(*) filter (where length(trim(text, {_WS_CHARS_SQL})) = 0) as n_empty,
+       count(*) filter (where length(text) < 20) as n_short,
+       count(*) filter (where length(text) > 5000) as n_long
+from corpus
+"""
+
+ENCODING_NOISE_SQL = f"""
+select count(*) filter (where text is not null and ({_ENTITY_OR_TAG})) as n_encoding from corpus
+"""
+
+LENGTH_STATS_SQL = """
+select count(l) as n, round_even(avg(l), 1) as mean, round_even(quantile_cont(l, 0.5), 1) as median,
+       min(l) as min, max(l) as max, round_even(stddev_samp(l), 1) as std,
+       round_even(quantile_cont(l, 0.25), 1) as q1, round_even(quantile_cont(l, 0.75), 1) as q3
+from (select length(text) as l from corpus where text is not null)
+"""
+
+LENGTH_OUTLIERS_SQL = """
+with l as (select length(text) as l from corpus where text is not null),
+q as (select quantile_cont(l, 0.25) as q1, quantile_cont(l, 0.75) as q3 from l)
+select q1, q3, q1 - 1.5 * (q3 - q1) as lower, q3 + 1.5 * (q3 - q1) as upper,
+       (select count(*) from l where l < q1 - 1.5 * (q3 - q1) or l > q3 + 1.5 * (q3 - q1)) as n_outliers
+from q
+"""
+
+INCONSISTENT_LABELS_SQL = """
+with m(k, v) as (values ('positive', 'pos'), ('1', 'pos'), ('true', 'pos'),
+                        ('negative', 'neg'), ('0', 'neg'), ('false', 'neg'))
+select distinct label as raw_label, m.v as canonical
+from corpus join m on lower(corpus.label) = m.k
+where m.v <> corpus.label
+"""
+
+CLASS_BALANCE_SQL = """
+with c as (select label, count(*) as n from corpus where label is not null group by label)
+select label, n, case when (select count(*) from c) >= 2
+                      then round_even((select max(n) from c) / (select min(n) from c), 4) else 1.0 end
+       as imbalance_ratio
+from c
+"""
+
+NOISY_EXAMPLES_SQL = """
+select row_id, substr(text, 1, 200) as snippet from corpus
+where text is not null and (contains(text, '&amp;') or contains(text, '&#39;') or contains(text, '<br')
+                            or contains(text, '&lt;') or contains(text, '&gt;'))
+order by row_id limit 5
+"""
+
+CORPUS_SUMMARY_SQL = f"""
+select count(*) as n_rows, count(distinct source) as n_sources, count(label) as n_labeled,
+       count(*) filter (where label is null) as n_unlabeled,
+       avg(length(text)) as mean_chars,
+       avg(length(regexp_replace(text, '[^' || '{_WS[1:-1]}' || ']+', 'w', 'g'))
+           - length(regexp_replace(text, '[^' || '{_WS[1:-1]}' || ']+', '', 'g'))) as mean_words,
+       count(*) filter (where text is null) as n_null_text,
+       count(*) filter (where label is null) as n_null_label
+from corpus
+"""
+
+VALUE_SHARES_SQL = """
+with d as (
+  select 'label' as dimension, coalesce(label, 'unlabeled') as value from corpus
+  union all select 'source', source from corpus),
+c as (select dimension, value, count(*) as n from d group by all)
+select dimension, value, n,
+       round_even(n * 100.0 / sum(n) over (partition by dimension), 1) as pct,
+       row_number() over (partition by dimension order by n desc, value) as rank
+from c
+"""
+
+PUNCT_INSENSITIVE_DUPLICATES_SQL = f"""
+with t as (select text, {_KEY} as k from corpus where text is not null),
+p as (select text, k, trim(regexp_replace(regexp_replace(k, '\\pP', '', 'g'), ' +', ' ', 'g'), ' ') as pk from t)
+select count(*) as n_texts, count(*) - count(distinct text) as n_exact,
+       count(distinct text) - count(distinct k) as n_near, count(distinct k) - count(distinct pk) as n_punct
+from p
+"""
+
+_STOP = ("'the','a','an','and','or','but','in','on','at','to','for','of','with','is','are','was','were','be',"
+         "'been','has','have','had','it','this','that','they','i','he','she','we','you','not','no','br','its',"
+         "'as','by','from','his','her','their','my','me','him','so','if','would','do','did','does','can',"
+         "'could','will','what','which','who','about','just','more','also','when','there','one','all','very',"
+         "'up','out','than','into','even','some','only','other','after','how','any','your','them','then',"
+         "'these','those','am','each','over','such','through'")
+
+TOP_WORDS_SQL = f"""
+with w as (select unnest(regexp_extract_all(lower(text), '[a-z]+')) as word from corpus where text is not null),
+c as (select word, count(*) as n from w where length(word) > 2 and word not in ({_STOP}) group by word)
+select row_number() over (order by n desc, word) as rank, word, n from c
+order by n desc, word limit 20
+"""
+
+TOP_WORDS_BY_CLASS_SQL = f"""
+with w as (select label, unnest(regexp_extract_all(lower(text), '[a-z]+')) as word
+           from corpus where text is not null and label is not null),
+c as (select label, word, count(*) as n from w where length(word) > 2 and word not in ({_STOP}) group by all),
+r as (select label, row_number() over (partition by label order by n desc, word) as rank, word, n from c)
+select * from r where rank <= 10
+"""
+
+LENGTH_DESCRIBE_SQL = f"""
+with b as (select length(text) as chars,
+                  length(regexp_replace(text, '[^' || '{_WS[1:-1]}' || ']+', 'w', 'g'))
+                  - length(regexp_replace(text, '[^' || '{_WS[1:-1]}' || ']+', '', 'g')) as words
+           from corpus where text is not null)
+select 'chars' as measure, count(chars) as count, avg(chars) as mean, stddev_samp(chars) as std,
+       min(chars)::double as min, quantile_cont(chars, 0.25) as q25, quantile_cont(chars, 0.5) as q50,
+       quantile_cont(chars, 0.75) as q75, max(chars)::double as max from b
+union all
+select 'words', count(words), avg(words), stddev_samp(words), min(words)::double,
+       quantile_cont(words, 0.25), quantile_cont(words, 0.5), quantile_cont(words, 0.75), max(words)::double
+from b
+"""
+
+QUALITY_BY_SOURCE_SQL = f"""
+with l as (select source, text, length(text) as l from corpus),
+q as (select source, quantile_cont(l, 0.25) as q1, quantile_cont(l, 0.75) as q3 from l
+      where l is not null group by source)
+select l.source, count(*) as n_rows,
+       count(text) - count(distinct text) as n_duplicates,
+       greatest(count(distinct text) - count(distinct trim(regexp_replace(lower(text), '{_WS}+', ' ', 'g'), ' ')), 0)
+         as n_near,
+       count(*) filter (where l < q1 - 1.5 * (q3 - q1) or l > q3 + 1.5 * (q3 - q1)) as n_outliers,
+       count(*) filter (where length(trim(text, {_WS_CHARS_SQL})) = 0) as n_empty,
+       count(*) filter (where l < 20) as n_short, count(*) filter (where l > 5000) as n_long,
+       count(*) filter (where text is not null and ({_ENTITY_OR_TAG})) as n_encoding,
+       avg(l) as mean_length
+from l left join q using (source)
+group by l.source
+"""
