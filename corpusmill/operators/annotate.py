@@ -19,6 +19,7 @@ from corpusmill.functions import text as tx
 from corpusmill.functions.replies import parse_reply
 from corpusmill.operators.profile import equal_width_histogram
 from corpusmill.operators.ranking import global_rank
+from corpusmill.session import ship_package
 
 TAXONOMY = ["pos", "neg", "neutral"]
 DISPUTE_THRESHOLD = 0.7
@@ -63,6 +64,7 @@ def usable_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
     Columns: batch_id, attempt, items (array<struct<label, confidence>>).
     Batches without a usable reply are absent.
     """
+    ship_package(requests.sparkSession)
     m = requests.groupBy("batch_id").agg(F.count(F.lit(1)).alias("m"))
     replies = responses.select("batch_id", "attempt", "raw").dropDuplicates(["batch_id", "attempt"])
     parsed = (replies.join(m, "batch_id", "left")
@@ -281,4 +283,5 @@ def call_annotator(batches: DataFrame, make_annotator: Callable[[], Annotator],
                     if attempt < attempts:
                         time.sleep(backoff_seconds * 2 ** (attempt - 1))
             yield pd.DataFrame(out, columns=["batch_id", "attempt", "raw"])
+    ship_package(batches.sparkSession)
     return batches.select("batch_no", "body").mapInPandas(run, "batch_id long, attempt int, raw string")

@@ -276,3 +276,21 @@ select l.source, count(*) as n_rows,
 from l left join q using (source)
 group by l.source
 """
+
+
+def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate length percentiles within one percent rank error."""
+    from corpusmill.operators import sketches
+    return sketches.approx_length_quantiles(_corpus(spark, root))
+
+
+def approx_distinct_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct exact texts and normalised keys."""
+    from corpusmill.operators import sketches
+    return sketches.approx_distinct_texts(_corpus(spark, root))
+
+
+def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate twenty most frequent content words."""
+    from corpusmill.operators import sketches
+    return sketches.approx_top_words(_corpus(spark, root))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
 from corpusmill.functions.text import map_lookup
+from corpusmill.session import ship_package
 
 # Default category map of the feed extractor (exact, case-sensitive).
 CATEGORY_LABELS = {"Praise": "pos", "Complaint": "neg"}
@@ -69,6 +70,7 @@ def _explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def entry_items(feeds: DataFrame, category_labels: dict[str, str] | None = None) -> DataFrame:
     """Every entry: feed_id, position, text (stripped, may be empty), label, url."""
     labels = CATEGORY_LABELS if category_labels is None else category_labels
+    ship_package(feeds.sparkSession)
     raw = feeds.select("feed_id", "url", "xml").mapInPandas(
         _explode, "feed_id long, position int, summary string, title string, category string, url string")
     text = F.when(F.length("summary") > 0, F.col("summary")).otherwise(F.col("title"))
