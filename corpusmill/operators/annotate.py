@@ -285,3 +285,47 @@ def call_annotator(batches: DataFrame, make_annotator: Callable[[], Annotator],
             yield pd.DataFrame(out, columns=["batch_id", "attempt", "raw"])
     ship_package(batches.sparkSession)
     return batches.select("batch_no", "body").mapInPandas(run, "batch_id long, attempt int, raw string")
+
+
+PROMPT_TEMPLATE = (
+    "Label each numbered text for {task}.\n"
+    "Allowed labels: {labels}.\n"
+    "{new_labels}\n"
+    "Answer with one JSON array in the same order as the texts; each element is "
+    '{{"label": "<label>", "confidence": <number from 0 to 1>}}.\n\n'
+    "Texts:\n{body}\n"
+)
+
+
+def prompt_for(body: str, labels: list[str], task: str = "text classification",
+               allow_new_labels: bool = False) -> str:
+    """The full request text for one batch body."""
+    note = ("A new label may be proposed in upper case if none fits." if allow_new_labels
+            else "Use only the allowed labels.")
+    return PROMPT_TEMPLATE.format(task=task, labels=", ".join(labels), new_labels=note, body=body)
+
+
+def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_path: str,
+               labels: list[str] | None = None, task: str = "text classification",
+               batch_size: int = BATCH_SIZE, threshold: float = DISPUTE_THRESHOLD, attempts: int = 3,
+               backoff_seconds: float = 1.0) -> DataFrame:
+    """Label every non-blank corpus row through an automatic annotator.
+
+    Batches of ``batch_size`` consecutive rows are sent as one prompt each
+    (``make_annotator()`` returns the function that answers a prompt, built
+    once per task); failed calls are retried with backoff. The raw replies
+    are written to ``raw_path`` before parsing, so a task retried by Spark
+    cannot change labels already derived. Returns row_id, auto_label,
+    confidence, is_disputed and status per requested row.
+    """
+    spark = corpus.sparkSession
+    labels = labels or TAXONOMY
+    batches = build_batches(corpus, batch_size)
+    template = prompt_for("\u0000", labels, task)
+    head, tail = template.split("\u0000")
+    prompts = batches.select("batch_no", F.concat(F.lit(head), F.col("body"), F.lit(tail)).alias("body"))
+    call_annotator(prompts, make_annotator, attempts, backoff_seconds).write.mode("overwrite").parquet(raw_path)
+    replies = spark.read.parquet(raw_path)
+    requests = batch_members(corpus, batch_size)
+    parsed = parse_label_responses(requests, replies, labels, threshold)
+    return parsed.select("row_id", "auto_label", "confidence", "is_disputed", "status")
