@@ -59,11 +59,18 @@ def parse_reply_text(raw: str | None, expected: int) -> list[tuple[str, float]]
     return items
 
 
-@F.pandas_udf(REPLY_ITEMS)
-def parse_reply(raw: pd.Series, expected: pd.Series) -> pd.Series:
-    """Vectorised ``parse_reply_text``: null for unusable replies."""
+@F.pandas_udf(T.StringType())
+def _parse_reply_json(raw: pd.Series, expected: pd.Series) -> pd.Series:
     out = []
     for r, m in zip(raw, expected):
         items = parse_reply_text(None if pd.isna(r) else r, int(m) if not pd.isna(m) else 0)
-        out.append(None if items is None else [{"label": a, "confidence": b} for a, b in items])
+        out.append(None if items is None else
+                   json.dumps([{"label": a, "confidence": b} for a, b in items], allow_nan=True))
     return pd.Series(out, dtype=object)
+
+
+def parse_reply(raw, expected):
+    """Items of usable replies as array<struct<label, confidence>>, null for
+    unusable ones. The Python helper hands back normalised JSON text, which
+    Spark decodes."""
+    return F.from_json(_parse_reply_json(raw, expected), REPLY_ITEMS)

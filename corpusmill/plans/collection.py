@@ -186,3 +186,12 @@ def upsert_corpus(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
     batch = corpus.filter(F.col("collected_at") >= F.lit(cutoff))
     upsert_into(spark, path, batch)
     return upsert_into(spark, path, batch)
+
+
+# Reference SQL (DuckDB dialect) for the candidate cap.
+CAP_CANDIDATES_SQL = """
+with l as (select source, bool_or(label is not null) as labeled from corpus group by source),
+r as (select row_id, source, label, row_number() over (partition by source order by row_id) as rn from corpus)
+select row_id, r.source, label from r join l using (source)
+where rn <= case when labeled then 10000 else 5000 end
+"""

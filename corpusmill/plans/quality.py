@@ -294,3 +294,33 @@ def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Approximate twenty most frequent content words."""
     from corpusmill.operators import sketches
     return sketches.approx_top_words(_corpus(spark, root))
+
+
+_WORDS = (f"(length(regexp_replace(text, '[^' || '{_WS[1:-1]}' || ']+', 'w', 'g')) "
+          f"- length(regexp_replace(text, '[^' || '{_WS[1:-1]}' || ']+', '', 'g')))")
+
+LENGTH_BY_CLASS_SQL = f"""
+with w as (select label, {_WORDS} as words from corpus where text is not null and label is not null),
+q as (select label, count(*) as n, quantile_cont(words, 0.25) as q1, quantile_cont(words, 0.5) as median,
+             quantile_cont(words, 0.75) as q3 from w group by label),
+b as (select w.label, min(words) filter (where words >= q1 - 1.5 * (q3 - q1)) as whisker_lo,
+             max(words) filter (where words <= q3 + 1.5 * (q3 - q1)) as whisker_hi
+      from w join q using (label) group by w.label)
+select q.label, n, q1, median, q3, whisker_lo, whisker_hi,
+       (select count(*) from w where w.label = q.label and (words < whisker_lo or words > whisker_hi)) as n_fliers
+from q join b using (label)
+"""
+
+LENGTH_HISTOGRAM_SQL = f"""
+with v as (select 'chars' as series, least(length(text), 5000) as v from corpus where text is not null
+           union all select 'words', least({_WORDS}, 800) from corpus where text is not null),
+r as (select series, min(v) as lo0, max(v) as hi0 from v group by series),
+r2 as (select series, case when lo0 = hi0 then lo0 - 0.5 else lo0 end as lo,
+              case when lo0 = hi0 then hi0 + 0.5 else hi0 end as hi from r),
+b as (select v.series, least(floor((v - lo) * 50 / (hi - lo)), 49)::int as bin, count(*) as n
+      from v join r2 using (series) group by all),
+g as (select series, lo, hi, unnest(range(50)) as bin from r2)
+select g.series, g.bin::int as bin, lo + g.bin * ((hi - lo) / 50) as bin_lo, lo + (g.bin + 1) * ((hi - lo) / 50) as bin_hi,
+       coalesce(n, 0) as n
+from g left join b using (series, bin)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpusmill.plans import cleaning, quality
+from corpusmill.plans import annotation, cleaning, collection, quality
 from tests.compare import assert_same, duck, rows_of
 
 CASES = [
@@ -25,6 +25,10 @@ CASES = [
     (quality.top_words_by_class, quality.TOP_WORDS_BY_CLASS_SQL, ["label", "rank"]),
     (quality.length_describe, quality.LENGTH_DESCRIBE_SQL, ["measure"]),
     (quality.quality_by_source, quality.QUALITY_BY_SOURCE_SQL, ["source"]),
+    (quality.length_by_class, quality.LENGTH_BY_CLASS_SQL, ["label"]),
+    (quality.length_histogram, quality.LENGTH_HISTOGRAM_SQL, ["series", "bin"]),
+    (annotation.remap_and_adopt_labels, annotation.REMAP_AND_ADOPT_LABELS_SQL, ["row_id"]),
+    (collection.cap_candidates, collection.CAP_CANDIDATES_SQL, ["row_id"]),
     (cleaning.normalize_labels, cleaning.NORMALIZE_LABELS_SQL, ["row_id"]),
     (cleaning.dedup_exact, cleaning.DEDUP_EXACT_SQL, ["row_id"]),
     (cleaning.dedup_normalized, cleaning.DEDUP_NORMALIZED_SQL, ["row_id"]),
