@@ -282,7 +282,9 @@ def call_annotator(batches: DataFrame, make_annotator: Callable[[], Annotator],
                         break
                     if attempt < attempts:
                         time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            yield pd.DataFrame(out, columns=["batch_id", "attempt", "raw"])
+            if out:
+                yield pd.DataFrame(out, columns=["batch_id", "attempt", "raw"]).astype(
+                    {"batch_id": "int64", "attempt": "int32"})
     ship_package(batches.sparkSession)
     return batches.select("batch_no", "body").mapInPandas(run, "batch_id long, attempt int, raw string")
 

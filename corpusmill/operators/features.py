@@ -22,9 +22,11 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MAX_TERMS = 15000
 SELECTION_MAX_TERMS = 10000
 
+# Unigrams, then each adjacent pair joined by a space. The pairs zip the
+# token array with itself shifted by one, so the tokeniser runs once per row.
 TERMS_SQL = (
-    "SELECT *, concat(__tok, transform(slice(__tok, 1, greatest(size(__tok) - 1, 0)), "
-    "(t, i) -> concat(t, ' ', __tok[i + 1]))) AS terms "
+    "SELECT *, concat(__tok, transform(arrays_zip(slice(__tok, 1, greatest(size(__tok) - 1, 0)), "
+    "slice(__tok, 2, greatest(size(__tok) - 1, 0))), p -> concat(p['0'], ' ', p['1']))) AS terms "
     "FROM (SELECT *, regexp_extract_all(lower(text), '(" + TOKEN_PATTERN.replace("\\", "\\\\") + ")', 1) AS __tok "
     "FROM __THIS__)"
 )
@@ -42,9 +44,19 @@ def with_terms(df: DataFrame) -> DataFrame:
     return terms_stage().transform(df).drop("__tok")
 
 
+def explode_terms(df: DataFrame) -> DataFrame:
+    """One row per term occurrence: row_id (when present) and term.
+
+    ``explode_outer`` plus a null filter keeps Spark from inferring a
+    ``size(terms) > 0`` filter below the projection, which would evaluate
+    the tokeniser again for the filter."""
+    keep = [c for c in ("row_id",) if c in df.columns]
+    return df.select(*keep, F.explode_outer("terms").alias("term")).filter(F.col("term").isNotNull())
+
+
 def vocabulary(train: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
     """The ``max_terms`` most frequent terms: term, n, rank (ties by term)."""
-    counts = with_terms(train).select(F.explode("terms").alias("term")).groupBy("term").agg(
+    counts = explode_terms(with_terms(train)).select("term").groupBy("term").agg(
         F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.desc("n"), F.asc("term")).limit(max_terms)
     rows = top.collect()
@@ -57,7 +69,7 @@ def document_frequencies(train: DataFrame, vocab_terms: list[str]) -> list[int]:
     """Training rows containing each vocabulary term, in vocabulary order."""
     spark = train.sparkSession
     vocab = spark.createDataFrame(list(enumerate(vocab_terms)), "idx int, term string")
-    per_row = with_terms(train).select("row_id", F.explode(F.array_distinct("terms")).alias("term"))
+    per_row = explode_terms(with_terms(train).select("row_id", F.array_distinct("terms").alias("terms")))
     counts = per_row.join(F.broadcast(vocab), "term").groupBy("idx").agg(F.count(F.lit(1)).alias("df"))
     df_by_idx = {r["idx"]: r["df"] for r in counts.collect()}
     return [df_by_idx.get(i, 0) for i in range(len(vocab_terms))]
@@ -90,7 +102,7 @@ def tfidf_long(rows: DataFrame, terms: list[str], idf: list[float]) -> DataFrame
     of the join is at most ``max_terms`` rows and is broadcast."""
     spark = rows.sparkSession
     vocab = spark.createDataFrame(list(zip(terms, idf)), "term string, idf double")
-    occ = with_terms(rows).select("row_id", F.explode("terms").alias("term"))
+    occ = explode_terms(with_terms(rows).select("row_id", "terms"))
     tf = occ.join(F.broadcast(vocab), "term").groupBy("row_id", "term").agg(
         F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
     raw = tf.select("row_id", "term", (F.col("tf") * F.col("idf")).alias("w"))

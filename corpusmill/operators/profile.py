@@ -133,8 +133,10 @@ def length_by_class(df: DataFrame, whisker: float = 1.5) -> DataFrame:
 def content_words(df: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per content word occurrence (ASCII runs, longer than 2, not a stop word)."""
     by = by or []
-    words = df.select(*by, F.explode(tx.ascii_words("text")).alias("word"))
-    return words.filter((F.length("word") > 2) & ~F.col("word").isin(STOP_WORDS))
+    # explode_outer: an inner explode would make Spark re-run the word regex
+    # in an inferred non-empty-array filter.
+    words = df.select(*by, F.explode_outer(tx.ascii_words("text")).alias("word"))
+    return words.filter(F.col("word").isNotNull() & (F.length("word") > 2) & ~F.col("word").isin(STOP_WORDS))
 
 
 def top_words(df: DataFrame, k: int = 20) -> DataFrame:

@@ -52,8 +52,9 @@ def _misra_gries(k: int):
         if len(counts) > k:
             cut = sorted(counts.values(), reverse=True)[k]
             counts = Counter({w: c - cut for w, c in counts.items() if c > cut})
-        yield pd.DataFrame({"word": list(counts.keys()), "n": [int(c) for c in counts.values()]},
-                           columns=["word", "n"])
+        if counts:
+            yield pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object),
+                                "n": pd.Series([int(c) for c in counts.values()], dtype="int64")})
     return summarise
 
 

@@ -64,7 +64,9 @@ def _explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for feed_id, url, xml in zip(pdf["feed_id"], pdf["url"], pdf["xml"]):
             for pos, (summary, title, category) in enumerate(feed_entries(xml or "")):
                 out.append((int(feed_id), pos, summary, title, category, url))
-        yield pd.DataFrame(out, columns=["feed_id", "position", "summary", "title", "category", "url"])
+        if out:
+            yield pd.DataFrame(out, columns=["feed_id", "position", "summary", "title", "category", "url"]).astype(
+                {"feed_id": "int64", "position": "int32"})
 
 
 def entry_items(feeds: DataFrame, category_labels: dict[str, str] | None = None) -> DataFrame:
