@@ -177,43 +177,63 @@ def noisy_examples(df: DataFrame, k: int = 5, width: int = 200) -> DataFrame:
 
 def quality_report(df: DataFrame, short: int = SHORT_CHARS, long: int = LONG_CHARS,
                    label_map: dict[str, str] | None = None) -> DataFrame:
-    """One-row report combining every detection measure on the same input."""
+    """One-row report combining every detection measure on the same input.
+
+    The corpus is scanned three times: once into the length histogram (with
+    blank and noise counters), once for duplicate keys and once for label
+    counts; every other figure comes from those small tables.
+    """
     spark = df.sparkSession
     hist = length_profile(df, short=short, long=long).cache()
-    rows = _one_row(hist.agg(
+    v = F.col("v").cast("double")
+    known = F.col("v").isNotNull()
+    summary = hist.agg(
         F.sum("cnt").alias("n_rows"),
-        F.sum(F.when(F.col("v").isNull(), F.col("cnt"))).alias("n_missing_text"),
+        F.sum(F.when(~known, F.col("cnt"))).alias("n_missing_text"),
         F.sum("n_empty").alias("n_empty"),
         F.sum(F.when(F.col("v") < short, F.col("cnt"))).alias("n_short"),
         F.sum(F.when(F.col("v") > long, F.col("cnt"))).alias("n_long"),
-        F.sum("n_encoding").alias("n_encoding")),
-        {"n_rows": 0, "n_missing_text": 0, "n_empty": 0, "n_short": 0, "n_long": 0, "n_encoding": 0})
-    m = _one_row(moments(hist), {"mean": None, "std": None, "min": None, "max": None})
-    q = _one_row(quartile_fences(hist, probs=(0.25, 0.75, 0.5)),
-                 {"q1": None, "q3": None, "lower": None, "upper": None, "qs": None})
+        F.sum("n_encoding").alias("n_encoding"),
+        F.sum(F.when(known, F.col("cnt"))).alias("n"),
+        F.sum(F.when(known, v * F.col("cnt"))).alias("s1"),
+        F.sum(F.when(known, v * v * F.col("cnt"))).alias("s2"),
+        F.min("v").alias("min"), F.max("v").alias("max"),
+        F.percentile(F.when(known, F.col("v")), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
+                     F.col("cnt")).alias("qs")).first()
+
+    def z(x):
+        return 0 if x is None else x
+    n = z(summary["n"])
+    mean = summary["s1"] / n if n else None
+    std = None
+    if n >= 2:
+        std = max(0.0, (summary["s2"] - summary["s1"] * mean) / (n - 1)) ** 0.5
+    qs = summary["qs"] if n else None
+    q1 = qs[0] if qs else None
+    q3 = qs[2] if qs else None
+    lower = upper = None
     n_out = 0
-    if q["q1"] is not None:
-        n_out = _one_row(hist.agg(F.sum(F.when((F.col("v") < q["lower"]) | (F.col("v") > q["upper"]),
-                                                F.col("cnt"))).alias("n")), {"n": 0})["n"]
+    if q1 is not None:
+        lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        n_out = z(hist.agg(F.sum(F.when((F.col("v") < lower) | (F.col("v") > upper), F.col("cnt")))
+                           .alias("n")).first()["n"])
     hist.unpersist()
     keys = _one_row(text_key_counts(df), {"n_texts": 0, "n_distinct": 0, "n_keys": 0})
-    cls = _one_row(df.filter(F.col("label").isNotNull()).groupBy("label").count().agg(
-        F.count(F.lit(1)).alias("k"), F.max("count").alias("mx"), F.min("count").alias("mn")),
-        {"k": 0, "mx": None, "mn": None})
-    n_incons = inconsistent_labels(df, label_map).count()
-
-    def r1(x):
-        return None if x is None else x
+    labels = df.filter(F.col("label").isNotNull()).groupBy("label").agg(F.count(F.lit(1)).alias("n")).cache()
+    cls = _one_row(labels.agg(F.count(F.lit(1)).alias("k"), F.max("n").alias("mx"), F.min("n").alias("mn")),
+                   {"k": 0, "mx": None, "mn": None})
+    n_incons = inconsistent_labels(labels, label_map).count()
+    labels.unpersist()
 
     values = {
-        "n_rows": rows["n_rows"], "n_missing_text": rows["n_missing_text"],
+        "n_rows": z(summary["n_rows"]), "n_missing_text": z(summary["n_missing_text"]),
         "n_duplicates": keys["n_texts"] - keys["n_distinct"],
         "n_near": max(keys["n_distinct"] - keys["n_keys"], 0),
-        "mean": r1(m["mean"]), "median": None if q["qs"] is None else q["qs"][2],
-        "min": m["min"], "max": m["max"], "std": m["std"], "q1": q["q1"], "q3": q["q3"],
-        "lower": q["lower"], "upper": q["upper"], "n_outliers": n_out,
-        "n_empty": rows["n_empty"], "n_short": rows["n_short"], "n_long": rows["n_long"],
-        "n_encoding": rows["n_encoding"], "n_classes": cls["k"],
+        "mean": mean, "median": qs[1] if qs else None,
+        "min": summary["min"] if n else None, "max": summary["max"] if n else None, "std": std,
+        "q1": q1, "q3": q3, "lower": lower, "upper": upper, "n_outliers": n_out,
+        "n_empty": z(summary["n_empty"]), "n_short": z(summary["n_short"]), "n_long": z(summary["n_long"]),
+        "n_encoding": z(summary["n_encoding"]), "n_classes": cls["k"],
         "imbalance_ratio": (cls["mx"] / cls["mn"]) if cls["k"] >= 2 else 1.0,
         "n_inconsistent": n_incons,
     }
@@ -222,9 +242,9 @@ def quality_report(df: DataFrame, short: int = SHORT_CHARS, long: int = LONG_CHA
               "n_outliers long, n_empty long, n_short long, n_long long, n_encoding long, n_classes long, "
               "imbalance_ratio double, n_inconsistent long")
     names = [f.split()[0] for f in schema.split(", ")]
-    out = spark.createDataFrame([tuple(values[n] for n in names)], schema)
+    out = spark.createDataFrame([tuple(values[k] for k in names)], schema)
     rounded = {"mean": 1, "median": 1, "std": 1, "q1": 1, "q3": 1, "imbalance_ratio": 4}
-    return out.select(*[F.bround(n, rounded[n]).alias(n) if n in rounded else F.col(n) for n in names])
+    return out.select(*[F.bround(k, rounded[k]).alias(k) if k in rounded else F.col(k) for k in names])
 
 
 def quality_by_source(df: DataFrame, short: int = SHORT_CHARS, long: int = LONG_CHARS) -> DataFrame:

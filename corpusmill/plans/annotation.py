@@ -122,7 +122,7 @@ with m(k, v) as (values ('positive', 'pos'), ('1', 'pos'), ('true', 'pos'),
 c as (select row_id, source, coalesce(m.v, label) as label from corpus left join m on lower(corpus.label) = m.k),
 s as (select row_id, case when source = 'hf:reviews_main' and label = 'pos' then 'neg'
                           when source = 'hf:reviews_main' and label = 'neg' then 'pos' else label end as label from c)
-select row_id, label, label as auto_label, case when label is not null then 1.0 end as confidence,
+select row_id, label, label as auto_label, case when label is not null then 1.0::double end as confidence,
        case when label is not null then false end as is_disputed
 from s
 """

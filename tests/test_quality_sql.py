@@ -43,3 +43,25 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, query, sql, key):
     root = request.getfixturevalue(folder)
     assert_same(rows_of(query(spark, root)), duck(root, sql), key=key, tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quality_report_agrees_with_single_measures(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    r = quality.quality_report(spark, root).first().asDict()
+    stats = quality.length_stats(spark, root).first()
+    out = quality.length_outliers(spark, root).first()
+    esl = quality.empty_short_long(spark, root).first()
+    dup = quality.exact_duplicates(spark, root).first()
+    for k in ("mean", "median", "min", "max", "std", "q1", "q3"):
+        assert r[k] == stats[k], k
+    assert (r["lower"], r["upper"], r["n_outliers"]) == (out.lower, out.upper, out.n_outliers)
+    assert (r["n_empty"], r["n_short"], r["n_long"]) == (esl.n_empty, esl.n_short, esl.n_long)
+    assert (r["n_rows"], r["n_duplicates"]) == (dup.n_rows, dup.n_duplicates)
+    assert r["n_near"] == quality.near_duplicates(spark, root).first().n_near
+    assert r["n_encoding"] == quality.encoding_noise(spark, root).first().n_encoding
+    assert r["n_inconsistent"] == quality.inconsistent_labels(spark, root).count()
+    balance = quality.class_balance(spark, root).collect()
+    assert r["n_classes"] == len(balance)
+    if balance:
+        assert r["imbalance_ratio"] == balance[0].imbalance_ratio
