@@ -70,7 +70,8 @@ def length_describe(df: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def equal_width_histogram(values: DataFrame, series: str, bins: int) -> DataFrame:
+def equal_width_histogram(values: DataFrame, series: str, bins: int,
+                          value_range: tuple[float, float] | None = None) -> DataFrame:
     """Equal-width histogram of column ``v`` (non-null) with every bin present.
 
     ``lo``/``hi`` are the min and max (widened by 0.5 each way when equal);
@@ -79,11 +80,13 @@ def equal_width_histogram(values: DataFrame, series: str, bins: int) -> DataFram
     """
     v = F.col("v").cast("double")
     hist = values.filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("cnt"))
-    rng = hist.agg(F.min("v").cast("double").alias("mn"), F.max("v").cast("double").alias("mx")).first()
     spark = values.sparkSession
-    if rng is None or rng["mn"] is None:
-        return spark.createDataFrame([], "series string, bin int, bin_lo double, bin_hi double, n long")
-    lo, hi = rng["mn"], rng["mx"]
+    if value_range is None:
+        rng = hist.agg(F.min("v").cast("double").alias("mn"), F.max("v").cast("double").alias("mx")).first()
+        if rng is None or rng["mn"] is None:
+            return spark.createDataFrame([], "series string, bin int, bin_lo double, bin_hi double, n long")
+        value_range = (rng["mn"], rng["mx"])
+    lo, hi = value_range
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
@@ -167,3 +170,19 @@ def script_mix(df: DataFrame) -> DataFrame:
     counts = base.groupBy(script.alias("script")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(F.lit(1))
     return counts.select("script", "n", (F.col("n") / F.sum("n").over(w)).alias("share"))
+
+
+def raw_and_cleaned_lengths(raw: DataFrame, cleaned: DataFrame, clip: int = 5000, bins: int = 50) -> DataFrame:
+    """Character lengths (clipped at ``clip``) of raw and cleaned texts in the
+    same equal-width bins, so the two distributions can be compared bin by
+    bin. Columns: series ('raw' or 'cleaned'), bin, bin_lo, bin_hi, n."""
+    a = raw.filter(F.col("text").isNotNull()).select(F.least(tx.char_length("text"), F.lit(clip)).alias("v"))
+    b = cleaned.filter(F.col("text").isNotNull()).select(F.least(tx.char_length("text"), F.lit(clip)).alias("v"))
+    rng = a.unionByName(b).agg(F.min("v").cast("double").alias("mn"), F.max("v").cast("double").alias("mx")).first()
+    if rng is None or rng["mn"] is None:
+        return raw.sparkSession.createDataFrame([], "series string, bin int, bin_lo double, bin_hi double, n long")
+    lo, hi = rng["mn"], rng["mx"]
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    return equal_width_histogram(a, "raw", bins, (lo, hi)).unionByName(
+        equal_width_histogram(b, "cleaned", bins, (lo, hi)))

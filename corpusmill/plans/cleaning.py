@@ -97,6 +97,13 @@ def clean_aggressive(spark: SparkSession, root: str) -> DataFrame:
     return cleaned_corpus(spark, _corpus(spark, root), "aggressive")
 
 
+def length_histogram_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and aggressively cleaned text lengths in shared bins."""
+    from corpusmill.operators.profile import raw_and_cleaned_lengths
+    corpus = _corpus(spark, root)
+    return raw_and_cleaned_lengths(corpus, cleaned_corpus(spark, corpus, "aggressive"))
+
+
 def cleaning_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Eight quality metrics of the raw corpus and its aggressive cleaning."""
     corpus = _corpus(spark, root)

@@ -65,3 +65,14 @@ def test_quality_report_agrees_with_single_measures(spark, request, folder):
     assert r["n_classes"] == len(balance)
     if balance:
         assert r["imbalance_ratio"] == balance[0].imbalance_ratio
+
+
+def test_raw_and_cleaned_lengths_share_bins(spark, sf001):
+    rows = cleaning.length_histogram_cleaned(spark, sf001).collect()
+    raw = {r.bin: (r.bin_lo, r.bin_hi) for r in rows if r.series == "raw"}
+    cleaned = {r.bin: (r.bin_lo, r.bin_hi) for r in rows if r.series == "cleaned"}
+    assert raw == cleaned and len(raw) == 50
+    n_raw = sum(r.n for r in rows if r.series == "raw")
+    n_cleaned = sum(r.n for r in rows if r.series == "cleaned")
+    assert n_raw == quality.exact_duplicates(spark, sf001).first().n_texts
+    assert n_cleaned == cleaning.clean_aggressive(spark, sf001).count()
