@@ -123,3 +123,50 @@ def test_annotation_round_reruns_identically(spark, sf0001):
     b = {tuple(r) for r in annotation.annotation_round(spark, sf0001).collect()}
     assert a == b
     assert a == {tuple(r) for r in annotation.merge_review_corrections(spark, sf0001).collect()}
+
+
+def test_summaries_match_brute_force(spark, sf001):
+    import statistics
+    parsed = annotation.parse_label_responses(spark, sf001).toPandas()
+    corpus = _pdf(spark, sf001, "corpus")
+    # annotation_summary
+    s = {r.auto_label: r for r in annotation.annotation_summary(spark, sf001).collect()}
+    assert {k: r.n for k, r in s.items()} == parsed.auto_label.value_counts().to_dict()
+    any_row = next(iter(s.values()))
+    assert any_row.n_total == len(parsed)
+    assert abs(any_row.median_confidence - statistics.median(parsed.confidence)) < 1e-12
+    assert any_row.n_disputed == int((parsed.confidence < 0.7).sum())
+    # label_agreement
+    canon = {"positive": "pos", "1": "pos", "true": "pos", "negative": "neg", "0": "neg", "false": "neg"}
+    lab = {r.row_id: (canon.get(r.label.lower(), r.label) if r.label is not None else None)
+           for r in corpus.itertuples()}
+    pairs = [(lab.get(r.row_id), r.auto_label) for r in parsed.itertuples() if lab.get(r.row_id) is not None]
+    n = len(pairs)
+    po = sum(a == b for a, b in pairs) / n
+    classes = {a for a, _ in pairs} | {b for _, b in pairs}
+    pe = sum((sum(a == c for a, _ in pairs) / n) * (sum(b == c for _, b in pairs) / n) for c in classes)
+    g = annotation.label_agreement(spark, sf001).first()
+    assert g.n_both == n and abs(g.agreement - po) < 1e-12 and abs(g.kappa - (po - pe) / (1 - pe)) < 1e-12
+    # label_unlabeled_only
+    latest = {}
+    for r in parsed.sort_values("batch_id").itertuples():
+        latest[r.row_id] = (r.auto_label, r.confidence)
+    want = {}
+    for rid, lbl in lab.items():
+        if lbl is not None:
+            want[rid] = (lbl, "source", 1.0)
+        elif rid in latest:
+            want[rid] = (latest[rid][0], "annotator", latest[rid][1])
+    got = {r.row_id: (r.final_label, r.origin, r.confidence)
+           for r in annotation.label_unlabeled_only(spark, sf001).collect()}
+    assert got == want
+    # class_exemplars
+    ex = annotation.class_exemplars(spark, sf001).collect()
+    for label in ("pos", "neg", "neutral"):
+        rows = parsed[(parsed.auto_label == label) & (parsed.confidence >= 0.85)].sort_values(
+            ["row_id", "batch_id", "pos"]).head(5)
+        assert [r.row_id for r in sorted((e for e in ex if e.auto_label == label), key=lambda e: e.rank)] == \
+            list(rows.row_id)
+    # confidence_histogram
+    hist = annotation.confidence_histogram(spark, sf001).collect()
+    assert len(hist) == 20 and sum(r.n for r in hist) == len(parsed)
