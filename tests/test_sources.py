@@ -193,3 +193,46 @@ def test_collect_and_clean_rejects_unknown_strategy(spark, sf0001):
     with pytest.raises(ValueError):
         collection.run_collect_and_clean(spark, [], "/nonexistent", "gentle")
     assert clean_ops.STRATEGIES == ("conservative", "balanced", "aggressive")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_landed_record_issues(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    records = read_table(spark, root, "landed_records").toPandas()
+    classes = read_table(spark, root, "dataset_classes").toPandas()
+    cls = {(r.dataset, r.class_id) for r in classes.itertuples()}
+    listed = set(classes.dataset)
+    recs = records.drop_duplicates("record_id")
+    want = {}
+    for ds, g in records.groupby("dataset"):
+        want[ds] = {"n_lines": len(g), "n_records": g.record_id.nunique(), "n_unparseable": 0, "n_no_text": 0,
+                    "n_unknown_class": 0}
+    for csv in (False, True):
+        part = recs[(recs.file_format == "csv") == csv]
+        tk, lk = (CSV_TEXT_KEYS, CSV_LABEL_KEYS) if csv else (TEXT_KEYS, LABEL_KEYS)
+        parsed = [(r, _load(r.payload)) for r in part.itertuples()]
+        keys = {}
+        for r, d in parsed:
+            if d is not None:
+                keys.setdefault(r.dataset, set()).update(d.keys())
+        for r, d in parsed:
+            w = want[r.dataset]
+            if d is None:
+                w["n_unparseable"] += 1
+                continue
+            ks = keys[r.dataset]
+            tf = next((k for k in tk if k in ks), None)
+            lf = next((k for k in lk if k in ks), None)
+            text = _text(d.get(tf)) if tf else next((v for v in d.values() if isinstance(v, str)), None)
+            if not (text or "").strip(WS):
+                w["n_no_text"] += 1
+            lv = d.get(lf) if lf else None
+            if r.dataset in listed and isinstance(lv, int) and not isinstance(lv, bool) and (r.dataset, lv) not in cls:
+                w["n_unknown_class"] += 1
+    got = {r.dataset: r for r in collection.landed_record_issues(spark, root).collect()}
+    assert set(got) == set(want)
+    for ds, w in want.items():
+        g = got[ds]
+        assert (g.n_lines, g.n_records, g.n_unparseable, g.n_no_text, g.n_unknown_class) == \
+            (w["n_lines"], w["n_records"], w["n_unparseable"], w["n_no_text"], w["n_unknown_class"]), ds
+        assert g.n_usable == w["n_records"] - w["n_unparseable"] - w["n_no_text"]
