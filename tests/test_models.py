@@ -89,3 +89,30 @@ def test_naive_bayes_is_deterministic(spark, labeled):
     a = models.train_and_score(train, test, "nb", 2000).collect()
     b = models.train_and_score(train, test, "nb", 2000).collect()
     assert sorted((r.row_id, r.prediction) for r in a) == sorted((r.row_id, r.prediction) for r in b)
+
+
+def test_training_profile_matches_brute_force(spark, labeled):
+    from corpusmill.plans.training import profile
+    rows = labeled.collect()
+    counts = {}
+    for r in rows:
+        counts[r.label] = counts.get(r.label, 0) + 1
+    p = profile(labeled).first()
+    imbalance = max(counts.values()) / min(counts.values())
+    assert p.n_rows == len(rows) and p.n_classes == len(counts)
+    assert abs(p.imbalance - round(imbalance, 1)) < 1e-9
+    assert p.mean_length == int(sum(len(r.text) for r in rows) / len(rows))
+    assert p.model == ("logreg_balanced" if p.imbalance > 3 else "logreg")
+    assert p.seed_size == max(5 * len(counts), 50)
+    empty = profile(labeled.filter(F.lit(False))).first()
+    assert empty.n_rows == 0 and empty.model is None
+
+
+def test_top_model_terms_laws(spark, sf001):
+    from corpusmill.plans.training import top_model_terms
+    rows = top_model_terms(spark, sf001).collect()
+    neg = [r for r in rows if r.side == "neg"]
+    pos = [r for r in rows if r.side == "pos"]
+    assert len(neg) == len(pos) == 15
+    assert min(r.coefficient for r in pos) >= max(r.coefficient for r in neg)
+    assert [r.rank for r in sorted(neg, key=lambda r: r.coefficient)] == list(range(1, 16))
