@@ -236,3 +236,38 @@ def test_landed_record_issues(spark, request, folder):
         assert (g.n_lines, g.n_records, g.n_unparseable, g.n_no_text, g.n_unknown_class) == \
             (w["n_lines"], w["n_records"], w["n_unparseable"], w["n_no_text"], w["n_unknown_class"]), ds
         assert g.n_usable == w["n_records"] - w["n_unparseable"] - w["n_no_text"]
+
+
+def test_probe_sources_brute_force(spark, sf001):
+    from corpusmill.sources import api, feeds, html_paragraphs, landed
+    records = read_table(spark, sf001, "landed_records")
+    classes = read_table(spark, sf001, "dataset_classes")
+    pages = read_table(spark, sf001, "web_pages")
+    bodies = read_table(spark, sf001, "api_bodies")
+    feed_docs = read_table(spark, sf001, "feed_docs")
+    items = {}
+    recs = records.toPandas().drop_duplicates("record_id")
+    ds_ok = {r.record_id for r in landed.scan_dataset_records(records, classes).collect()}
+    csv_ok = {r.record_id for r in landed.scan_largest_csv(records).collect()}
+    largest = {(r.dataset, r.file_path) for r in landed.largest_csv_files(records).collect()}
+    for r in recs.itertuples():
+        if r.file_format in ("parquet", "jsonl"):
+            items.setdefault("hf:" + r.dataset, []).append(((r.file_path, r.row_no, r.record_id), r.record_id in ds_ok))
+        elif (r.dataset, r.file_path) in largest:
+            items.setdefault("kaggle:" + r.dataset, []).append(((r.file_path, r.row_no, r.record_id),
+                                                                r.record_id in csv_ok))
+    for r in html_paragraphs.paragraph_items(pages).collect():
+        items.setdefault("scrape:" + r.url, []).append((("", r.page_id, r.position), bool(r.text)))
+    for r in api.record_items(bodies).collect():
+        items.setdefault("api:" + r.endpoint, []).append((("", r.body_id, r.position), bool(r.text)))
+    for r in feeds.entry_items(feed_docs).collect():
+        items.setdefault("rss:" + r.url, []).append((("", r.feed_id, r.position), bool(r.text)))
+    want = {s: any(ok for _, ok in sorted(v)[:10]) for s, v in items.items()}
+    all_sources = ({"hf:" + d for d in recs[recs.file_format != "csv"].dataset}
+                   | {"kaggle:" + d for d in recs[recs.file_format == "csv"].dataset}
+                   | {"scrape:" + r.url for r in pages.collect()} | {"api:" + r.endpoint for r in bodies.collect()}
+                   | {"rss:" + r.url for r in feed_docs.collect()})
+    for s in all_sources:
+        want.setdefault(s, False)
+    got = {r.source: r.usable for r in collection.probe_sources(spark, sf001).collect()}
+    assert got == want
