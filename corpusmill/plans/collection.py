@@ -195,3 +195,19 @@ r as (select row_id, source, label, row_number() over (partition by source order
 select row_id, r.source, label from r join l using (source)
 where rn <= case when labeled then 10000 else 5000 end
 """
+
+BALANCED_SAMPLE_SQL = """
+with k as (select source, count(distinct label) as k from corpus where label is not null group by source),
+lab as (select c.row_id, c.source, c.label,
+               row_number() over (partition by c.source, c.label order by c.row_id) as rn,
+               floor(5000 / k.k) as quota
+        from corpus c join k using (source) where c.label is not null),
+kept as (select row_id, source, label from lab where rn <= quota),
+taken as (select source, count(*) as t from kept group by source),
+unl as (select row_id, source, label, row_number() over (partition by source order by row_id) as rn
+        from corpus where label is null)
+select row_id, source, label from kept
+union all
+select u.row_id, u.source, u.label from unl u left join k using (source) left join taken using (source)
+where u.rn <= case when k.k is null then 5000 else 5000 - coalesce(taken.t, 0) end
+"""

@@ -29,6 +29,7 @@ CASES = [
     (quality.length_histogram, quality.LENGTH_HISTOGRAM_SQL, ["series", "bin"]),
     (annotation.remap_and_adopt_labels, annotation.REMAP_AND_ADOPT_LABELS_SQL, ["row_id"]),
     (collection.cap_candidates, collection.CAP_CANDIDATES_SQL, ["row_id"]),
+    (collection.balanced_sample, collection.BALANCED_SAMPLE_SQL, ["row_id"]),
     (cleaning.normalize_labels, cleaning.NORMALIZE_LABELS_SQL, ["row_id"]),
     (cleaning.dedup_exact, cleaning.DEDUP_EXACT_SQL, ["row_id"]),
     (cleaning.dedup_normalized, cleaning.DEDUP_NORMALIZED_SQL, ["row_id"]),
@@ -76,3 +77,23 @@ def test_raw_and_cleaned_lengths_share_bins(spark, sf001):
     n_cleaned = sum(r.n for r in rows if r.series == "cleaned")
     assert n_raw == quality.exact_duplicates(spark, sf001).first().n_texts
     assert n_cleaned == cleaning.clean_aggressive(spark, sf001).count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_script_mix_by_character_names(spark, request, folder):
+    import unicodedata
+    from corpusmill.sources.tables import read_table
+    root = request.getfixturevalue(folder)
+    texts = [r.text for r in read_table(spark, root, "corpus").collect() if r.text is not None]
+
+    def script(t):
+        letters = [unicodedata.name(ch, "") for ch in t if unicodedata.category(ch).startswith("L")]
+        cyr = any(n.startswith("CYRILLIC") for n in letters)
+        lat = any(n.startswith("LATIN") for n in letters)
+        return "mixed" if cyr and lat else "cyrillic" if cyr else "latin" if lat else "none"
+    counts = {}
+    for t in texts:
+        counts[script(t)] = counts.get(script(t), 0) + 1
+    got = {r.script: (r.n, r.share) for r in quality.script_mix(spark, root).collect()}
+    assert {k: v[0] for k, v in got.items()} == counts
+    assert all(abs(v[1] - v[0] / len(texts)) < 1e-12 for v in got.values())
