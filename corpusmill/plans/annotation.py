@@ -126,3 +126,14 @@ select row_id, label, label as auto_label, case when label is not null then 1.0:
        case when label is not null then false end as is_disputed
 from s
 """
+
+PARSE_REVIEW_EXPORT_SQL = """
+with l as (select export_seq, id, data.text as text,
+                  case when annotations is not null then annotations else completions end as lst
+           from review_exports),
+last as (select export_seq, id, text, lst[len(lst)] as entry from l where lst is not null and len(lst) > 0),
+hit as (select export_seq, id, text,
+               list_filter(entry.result, lambda r: r.type = 'choices' and len(r.value.choices) > 0) as h
+        from last)
+select export_seq, id, text, h[1].value.choices[1] as choice from hit where len(h) > 0
+"""

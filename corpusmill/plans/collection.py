@@ -211,3 +211,14 @@ union all
 select u.row_id, u.source, u.label from unl u left join k using (source) left join taken using (source)
 where u.rn <= case when k.k is null then 5000 else 5000 - coalesce(taken.t, 0) end
 """
+
+UPSERT_CORPUS_SQL = """
+with c as (select * from corpus where text is not null),
+t as (select * from c where collected_at < timestamptz '2026-04-01 00:00:00+00'
+      qualify row_number() over (partition by text order by row_id) = 1),
+b as (select * from c where collected_at >= timestamptz '2026-04-01 00:00:00+00'
+      qualify row_number() over (partition by text order by row_id) = 1)
+select row_id, text, label, source, collected_at from t
+union all
+select row_id, text, label, source, collected_at from b where text not in (select text from t)
+"""

@@ -30,6 +30,8 @@ CASES = [
     (annotation.remap_and_adopt_labels, annotation.REMAP_AND_ADOPT_LABELS_SQL, ["row_id"]),
     (collection.cap_candidates, collection.CAP_CANDIDATES_SQL, ["row_id"]),
     (collection.balanced_sample, collection.BALANCED_SAMPLE_SQL, ["row_id"]),
+    (collection.upsert_corpus, collection.UPSERT_CORPUS_SQL, ["row_id"]),
+    (annotation.parse_review_export, annotation.PARSE_REVIEW_EXPORT_SQL, ["export_seq"]),
     (cleaning.normalize_labels, cleaning.NORMALIZE_LABELS_SQL, ["row_id"]),
     (cleaning.dedup_exact, cleaning.DEDUP_EXACT_SQL, ["row_id"]),
     (cleaning.dedup_normalized, cleaning.DEDUP_NORMALIZED_SQL, ["row_id"]),
