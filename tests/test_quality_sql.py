@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corpusmill.plans import annotation, cleaning, collection, quality
+from corpusmill.plans import annotation, cleaning, collection, quality, streams
 from tests.compare import assert_same, duck, rows_of
 
 CASES = [
@@ -31,6 +31,7 @@ CASES = [
     (collection.cap_candidates, collection.CAP_CANDIDATES_SQL, ["row_id"]),
     (collection.balanced_sample, collection.BALANCED_SAMPLE_SQL, ["row_id"]),
     (collection.upsert_corpus, collection.UPSERT_CORPUS_SQL, ["row_id"]),
+    (streams.stream_source_counts, streams.STREAM_SOURCE_COUNTS_SQL, ["source", "day"]),
     (annotation.parse_review_export, annotation.PARSE_REVIEW_EXPORT_SQL, ["export_seq"]),
     (cleaning.normalize_labels, cleaning.NORMALIZE_LABELS_SQL, ["row_id"]),
     (cleaning.dedup_exact, cleaning.DEDUP_EXACT_SQL, ["row_id"]),
