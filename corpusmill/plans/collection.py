@@ -163,7 +163,7 @@ def collect_and_clean(spark: SparkSession, root: str) -> DataFrame:
     return out.select("source", "origin_id", "position", "text", "label")
 
 
-UPSERT_CUTOFF = dt.datetime(2026, 4, 1)
+UPSERT_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def upsert_into(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
@@ -182,8 +182,11 @@ def upsert_corpus(spark: SparkSession, root: str, cutoff: dt.datetime = UPSERT_C
     rows arrive as a batch merged in by exact text."""
     corpus = read_table(spark, root, "corpus").filter(F.col("text").isNotNull())
     path = os.path.join(scratch_dir(spark, "upsert"), "corpus")
-    clean_ops.dedup_exact(corpus.filter(F.col("collected_at") < F.lit(cutoff))).write.parquet(path)
-    batch = corpus.filter(F.col("collected_at") >= F.lit(cutoff))
+    # Compared as epoch microseconds, so the session time zone plays no part.
+    micros = int(cutoff.timestamp() * 1_000_000)
+    before = F.unix_micros("collected_at") < F.lit(micros)
+    clean_ops.dedup_exact(corpus.filter(before)).write.parquet(path)
+    batch = corpus.filter(~before)
     upsert_into(spark, path, batch)
     return upsert_into(spark, path, batch)
 

@@ -100,3 +100,14 @@ def test_script_mix_by_character_names(spark, request, folder):
     got = {r.script: (r.n, r.share) for r in quality.script_mix(spark, root).collect()}
     assert {k: v[0] for k, v in got.items()} == counts
     assert all(abs(v[1] - v[0] / len(texts)) < 1e-12 for v in got.values())
+
+
+def test_day_and_cutoff_ignore_session_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        counts = rows_of(streams.stream_source_counts(spark, sf001))
+        upsert = {r.row_id for r in collection.upsert_corpus(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(counts, duck(sf001, streams.STREAM_SOURCE_COUNTS_SQL), key=["source", "day"])
+    assert upsert == {r["row_id"] for r in duck(sf001, collection.UPSERT_CORPUS_SQL)}

@@ -181,7 +181,7 @@ def test_upsert_is_idempotent(spark, sf001):
     corpus = read_table(spark, sf001, "corpus").toPandas()
     corpus = corpus[corpus.text.notna()]
     want = corpus.sort_values("row_id").drop_duplicates("text")
-    cutoff = pd.Timestamp(collection.UPSERT_CUTOFF)
+    cutoff = pd.Timestamp(collection.UPSERT_CUTOFF).tz_localize(None)
     old = corpus[corpus.collected_at.dt.tz_localize(None) < cutoff].sort_values("row_id").drop_duplicates("text")
     new = corpus[corpus.collected_at.dt.tz_localize(None) >= cutoff].sort_values("row_id").drop_duplicates("text")
     new = new[~new.text.isin(old.text)]
