@@ -271,3 +271,17 @@ def test_probe_sources_brute_force(spark, sf001):
         want.setdefault(s, False)
     got = {r.source: r.usable for r in collection.probe_sources(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("html,want", [
+    ("<p>a<p>b", ["a", "b"]),
+    ("<div><p>a</div>b", ["a"]),
+    ("<p>a<br>b</p>", ["ab"]),
+    ("<p>x<script>y</script>z</p>", ["xz"]),
+    ("<p>a<table><tr><td>t</td></tr></table>", ["a"]),
+    ("<p> &amp; x &copy; </p>", ["& x ©"]),
+    ("<ul><li><p>one<li>two</ul>", ["one"]),
+    ("<p>a<span>b<p>c</span>d", ["ab", "cd"]),
+])
+def test_paragraph_closing_rules(html, want):
+    assert page_paragraphs(html) == want
