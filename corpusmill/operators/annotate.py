@@ -326,7 +326,7 @@ def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_p
     template = prompt_for("\u0000", labels, task)
     head, tail = template.split("\u0000")
     prompts = batches.select("batch_no", F.concat(F.lit(head), F.col("body"), F.lit(tail)).alias("body"))
-    call_annotator(prompts, make_annotator, attempts, backoff_seconds).write.mode("overwrite").parquet(raw_path)
+    call_annotator(prompts, make_annotator, attempts, backoff_seconds).write.parquet(raw_path)
     replies = spark.read.parquet(raw_path)
     requests = batch_members(corpus, batch_size)
     parsed = parse_label_responses(requests, replies, labels, threshold)

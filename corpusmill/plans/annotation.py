@@ -89,21 +89,21 @@ def run_annotation_round(spark: SparkSession, corpus: DataFrame, requests: DataF
     same tables. Returns the labeled table read back.
     """
     raw_path = os.path.join(out_dir, "raw_replies")
-    responses.write.mode("overwrite").parquet(raw_path)
+    responses.write.parquet(raw_path)
     stored = spark.read.parquet(raw_path)
     parsed = ops.parse_label_responses(requests, stored, threshold=threshold)
     parsed_path = os.path.join(out_dir, "parsed_replies")
-    parsed.write.mode("overwrite").parquet(parsed_path)
+    parsed.write.parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     parsed.filter("status = 'failed'").select("batch_id").distinct() \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "failed_batches"))
-    ops.review_tasks(parsed, corpus, threshold).write.mode("overwrite").json(os.path.join(out_dir, "review_tasks"))
-    ops.annotation_summary(parsed, threshold).write.mode("overwrite").parquet(
+        .write.parquet(os.path.join(out_dir, "failed_batches"))
+    ops.review_tasks(parsed, corpus, threshold).write.json(os.path.join(out_dir, "review_tasks"))
+    ops.annotation_summary(parsed, threshold).write.parquet(
         os.path.join(out_dir, "annotation_summary"))
     annotated = ops.annotated_corpus(corpus, parsed)
     merged = ops.merge_review_corrections(annotated, ops.parse_review_export(exports))
     labeled_path = os.path.join(out_dir, "labeled")
-    merged.write.mode("overwrite").parquet(labeled_path)
+    merged.write.parquet(labeled_path)
     return spark.read.parquet(labeled_path)
 
 

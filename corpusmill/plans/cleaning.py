@@ -3,6 +3,8 @@ cleaned table (keeping ``row_id``) and return it read back."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ def stage(spark: SparkSession, name: str):
     """A ``materialize`` callback that writes a DataFrame below the
     checkpoint folder and reads it back, cutting the lineage."""
     def write_and_read(df: DataFrame) -> DataFrame:
-        path = scratch_dir(spark, name)
-        df.write.mode("overwrite").parquet(path)
+        path = os.path.join(scratch_dir(spark, name), "table")
+        df.write.parquet(path)
         return spark.read.parquet(path)
     return write_and_read
 
@@ -35,8 +37,8 @@ def cleaned_corpus(spark: SparkSession, corpus: DataFrame, strategy: str = "bala
     folder below the checkpoint root by default); returns the written table."""
     ops.check_strategy(strategy)
     cleaned = ops.clean(corpus, strategy, materialize=stage(spark, "dedup"))
-    path = output or scratch_dir(spark, f"cleaned_{strategy}")
-    cleaned.select(*corpus.columns).write.mode("overwrite").parquet(path)
+    path = output or os.path.join(scratch_dir(spark, f"cleaned_{strategy}"), "table")
+    cleaned.select(*corpus.columns).write.parquet(path)
     return spark.read.parquet(path)
 
 

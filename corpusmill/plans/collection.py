@@ -65,7 +65,7 @@ def gather_candidates(spark: SparkSession, frames: list[tuple[str, DataFrame]],
     for name, frame in frames:
         path = os.path.join(out_dir, "candidates", name)
         try:
-            frame.write.mode("overwrite").parquet(path)
+            frame.write.parquet(path)
             stored = spark.read.parquet(path)
             n = stored.count()
         except Exception as exc:
@@ -89,7 +89,7 @@ def run_collection(spark: SparkSession, frames: list[tuple[str, DataFrame]], out
     stable ``row_id`` (its rank by source rank, origin id and position) and
     write the corpus table and the source report under ``out_dir``."""
     candidates, report = gather_candidates(spark, frames, out_dir)
-    spark.createDataFrame(report, "source_kind string, outcome string").write.mode("overwrite") \
+    spark.createDataFrame(report, "source_kind string, outcome string").write \
         .parquet(os.path.join(out_dir, "source_report"))
     collected_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     merged = collect.merge_first(candidates)
@@ -97,7 +97,7 @@ def run_collection(spark: SparkSession, frames: list[tuple[str, DataFrame]], out
     corpus = with_ids.select("row_id", "text", "label", "source", "rank", "origin_id", "position",
                              F.lit(collected_at).cast("timestamp").alias("collected_at"))
     path = os.path.join(out_dir, "corpus")
-    corpus.write.mode("overwrite").parquet(path)
+    corpus.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -129,7 +129,7 @@ def landed_record_issues(spark: SparkSession, root: str) -> DataFrame:
     to a quarantine table with their reason."""
     records, classes = _landed(spark, root)
     checks = landed.record_checks(records, classes)
-    checks.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+    checks.filter(F.col("reason").isNotNull()).write.parquet(
         os.path.join(scratch_dir(spark, "landed_quarantine"), "quarantine"))
     return landed.landed_record_issues(records, classes)
 
@@ -145,15 +145,15 @@ def run_collect_and_clean(spark: SparkSession, frames: list[tuple[str, DataFrame
     clean_ops.check_strategy(strategy)
     collected = run_collection(spark, frames, out_dir)
     base = collected.select("row_id", "text", "label", "source", "collected_at")
-    quality.quality_report(base).write.mode("overwrite").parquet(os.path.join(out_dir, "quality_report"))
+    quality.quality_report(base).write.parquet(os.path.join(out_dir, "quality_report"))
     cleaned = clean_ops.clean(base, strategy, materialize=stage(spark, "collect_dedup"))
     keyed = cleaned.join(collected.select("row_id", "origin_id", "position"), "row_id", "inner")
     path = os.path.join(out_dir, "cleaned")
     keyed.select("row_id", "source", "origin_id", "position", "text", "label", "collected_at") \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     out = spark.read.parquet(path)
     quality.cleaning_comparison(base, out.select("row_id", "text", "label", "source", "collected_at")) \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "comparison"))
+        .write.parquet(os.path.join(out_dir, "comparison"))
     return out
 
 

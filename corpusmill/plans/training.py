@@ -47,8 +47,8 @@ def training_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    path = os.path.join(scratch_dir(spark, name), "table")
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -138,10 +138,10 @@ def run_training(spark: SparkSession, labeled: DataFrame, out_dir: str, test_siz
     diff = pred.select("row_id", "prediction").exceptAll(again.select("row_id", "prediction")).count()
     if diff:
         raise RuntimeError(f"reloaded model scores {diff} rows differently")
-    evaluate.evaluation_metrics(pred).write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
+    evaluate.evaluation_metrics(pred).write.parquet(os.path.join(out_dir, "metrics"))
     report = evaluate.class_report(pred)
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "class_report"))
-    evaluate.confusion_matrix(pred).write.mode("overwrite").parquet(os.path.join(out_dir, "confusion_matrix"))
+    report.write.parquet(os.path.join(out_dir, "class_report"))
+    evaluate.confusion_matrix(pred).write.parquet(os.path.join(out_dir, "confusion_matrix"))
     report = spark.read.parquet(os.path.join(out_dir, "class_report"))
     acc = evaluate.evaluation_metrics(pred, digits=None).first()["accuracy"]
     total = report.agg(F.lit("all").alias("class"), F.avg("precision").alias("precision"),
@@ -195,7 +195,7 @@ def run_strategy_comparison(spark: SparkSession, split: DataFrame, out_dir: str,
         histories = list(pool.map(lambda s: rounds.run_rounds(split, s), names))
     rows = [row for h in histories for row in h]
     path = os.path.join(out_dir, "histories")
-    spark.createDataFrame(rows, HISTORY_STRUCT).write.mode("overwrite").partitionBy("strategy").json(path)
+    spark.createDataFrame(rows, HISTORY_STRUCT).write.partitionBy("strategy").json(path)
     return spark.read.schema(HISTORY_STRUCT).json(path).select(
         "strategy", "iteration", "n_labeled", "accuracy", "f1")
 
