@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # partition coalescing, skew-join splitting, broadcast conversion) and Arrow
@@ -33,31 +35,57 @@ def build_session(master: str | None = None, app_name: str = "corpusmill",
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """True when driver and executors are one process and share its disk."""
+    return re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is not None
+
+
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, stream state and stage tables.
+    """Shared folder for checkpoints, stream state and stage tables, as a full URI.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when that setting
-    is absent (a local session, as in tests) is a fresh folder created and
-    recorded in the session, so that every later job of the session uses it.
+    The cluster names it in ``spark.checkpoint.dir``; a path without a scheme
+    belongs to the default file system. Only a local session may leave the
+    setting out: one fresh folder then serves the whole application.
+    Elsewhere executors could not see each other's local folders, so a
+    missing setting raises ``ValueError``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = _configured_root(spark)
     if not root:
-        root = tempfile.mkdtemp(prefix="corpusmill-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        if not _is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        app = spark.sparkContext.applicationId
+        if app not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[app] = "file://" + tempfile.mkdtemp(prefix="corpusmill-")
+        root = _LOCAL_ROOTS[app]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(path).toString()
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
     return root
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder below the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    base = os.path.join(root, name) if "://" not in root else root
-    if "://" in root:
-        # Remote file systems: a unique child path; writers create it.
-        import uuid
-        return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix="run-", dir=base)
+    """A new path below the checkpoint root for one run of a job; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return it as read from there.
+
+    Cuts the lineage: later steps neither recompute ``df`` nor depend on the
+    executors that produced it.
+    """
+    path = f"{scratch_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
