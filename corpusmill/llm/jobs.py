@@ -5,15 +5,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm import decontaminate, packing, secrets, simhash, toxicity
+from corpusmill.llm import (decontaminate, langid, neighbours, packing, quality, secrets, simhash, toxicity, urls,
+                            warc)
 from corpusmill.llm.tables import read
+from corpusmill.session import scratch_dir
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 MAX_TOKENS = 4096
 END_ID = 1
+NEIGHBOURS = 10
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def archived_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page, read the archives back and describe each capture."""
+    path = scratch_dir(spark, "archive")
+    warc.write_captures(read(spark, root, "pages"), path, "page_id", "url", "html")
+    captures = warc.assemble_captures(warc.read_records(spark, path, keep_payloads=False).drop("payload"))
+    stated = F.regexp_extract("metadata.fields", r"payload-length: (\d+)", 1).cast("long")
+    return captures.select(
+        warc.capture_of(F.col("capture_id")).cast("long").alias("page_id"),
+        F.coalesce("response.payload_bytes", stated).alias("payload_bytes"), "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        warc.capture_of(F.col("response.refers_to")).cast("long").alias("refers_to"),
+        F.col("response.target_uri").alias("url"))
 
 
 def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +53,41 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def projected_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """Nearest neighbours of every hundredth vector among all vectors."""
+    return neighbours.nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, NEIGHBOURS)
+
+
+def _bucket(modulus: int) -> Column:
+    """Fixed assignment of documents to training and held-out parts."""
+    return F.crc32(F.col("doc_id").cast("string")) % modulus
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Main language of every document, learned from three quarters of them."""
+    docs = read(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = _bucket(4) == 2
+    model = langid.train_languages(docs.where(~held_out))
+    found = langid.add_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score",
+                        F.size("lang_spans").alias("n_spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    held_out = _bucket(5) == 0
+    model = quality.train_quality(docs, read(spark, root, "labels").where(~held_out))
+    found = quality.add_quality(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL."""
+    pages = read(spark, root, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, URL_RULES, urls.UrlTerms()).drop("url")
+
+
 def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
     docs = read(spark, root, "documents").select("doc_id", "text")
