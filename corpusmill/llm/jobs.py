@@ -100,7 +100,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     of the item's words covered by tiles."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     found = decontaminate.add_leaks(docs, read(spark, root, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    # An outer explode keeps the optimiser from searching once more to filter empty lists.
+    single = found.select("doc_id", F.explode_outer("leaks").alias("leak"))
+    return single.where(F.col("leak").isNotNull()).select("doc_id", "leak.*")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
