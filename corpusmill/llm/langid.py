@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from corpusmill.llm.codepoints import letter_table, text_blocks
 from corpusmill.session import ship_package
@@ -28,8 +27,9 @@ SCRIPT_IDS = np.array([i for _, i in SCRIPTS])
 N_SCRIPTS = 16
 BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
-# At most this many documents of each language are used for a fit.
+# About this many documents of each language are used for a fit.
 MAX_PER_LANGUAGE = 1500
+SAMPLE_SEED = 17
 # A language uses a script that holds this share of its letters.
 MIN_SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
@@ -153,14 +153,13 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
 
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     max_per_language: int = MAX_PER_LANGUAGE) -> LanguageModel | None:
-    """Count letter trigrams per language over at most ``max_per_language``
-    documents of each, chosen by a hash of the text. Null texts and languages
-    are left out; without any row there is no model and the result is None."""
+    """Count letter trigrams per language over a random sample of about
+    ``max_per_language`` documents of each. Null texts and languages are left
+    out; without any row there is no model and the result is None."""
     ship_package(docs.sparkSession)
-    ranked = Window.partitionBy("lang").orderBy("pick", "text")
-    sample = (docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-              .withColumn("pick", F.xxhash64("text")).withColumn("place", F.row_number().over(ranked))
-              .where(F.col("place") <= max_per_language).select("text", "lang"))
+    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    sizes = known.groupBy("lang").count().collect()
+    sample = known.sampleBy("lang", {r["lang"]: min(1.0, max_per_language / r["count"]) for r in sizes}, SAMPLE_SEED)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
