@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpusmill.llm import (decontaminate, langid, neighbours, packing, quality, secrets, simhash, toxicity, urls,
                             warc)
 from corpusmill.llm.tables import read
-from corpusmill.session import scratch_dir
+from corpusmill.session import scratch_dir, stage_table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 MAX_TOKENS = 4096
@@ -24,7 +24,9 @@ def archived_captures(spark: SparkSession, root: str) -> DataFrame:
     """Archive every page, read the archives back and describe each capture."""
     path = scratch_dir(spark, "archive")
     warc.write_captures(read(spark, root, "pages"), path, "page_id", "url", "html")
-    captures = warc.assemble_captures(warc.read_records(spark, path, keep_payloads=False).drop("payload"))
+    # Assembly reads the records more than once; the archives are parsed once.
+    records = stage_table(warc.read_records(spark, path, keep_payloads=False).drop("payload"), "archive_records")
+    captures = warc.assemble_captures(records)
     stated = F.regexp_extract("metadata.fields", r"payload-length: (\d+)", 1).cast("long")
     return captures.select(
         warc.capture_of(F.col("capture_id")).cast("long").alias("page_id"),
