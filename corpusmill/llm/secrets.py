@@ -50,8 +50,8 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
 
 
 def _candidates(text: Column) -> Column:
-    """Spans of every kind; unnamed tokens only outside the named ones and
-    only with a fair number of different characters."""
+    """Spans of every kind; unnamed tokens only where they overlap no named
+    span and have a fair number of different characters."""
     base = F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()])
     opaque = F.filter(_spans(text, "opaque", OPAQUE, 0, 20), lambda s: (
         F.size(F.array_distinct(F.split(F.substring(text, s["start"] + 1, s["end"] - s["start"]), "")))
@@ -59,6 +59,12 @@ def _candidates(text: Column) -> Column:
     return F.struct(base.alias("base"), opaque.alias("opaque"))
 
 
+def _apart(found: Column) -> Column:
+    """Named spans, and the unnamed ones outside them."""
+    return F.concat(found["base"], F.filter(found["opaque"], lambda o: ~F.exists(
+        found["base"], lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))))
+
+
 def ownership(candidates: DataFrame) -> DataFrame:
     """Distinct owners and repositories per candidate hash (``hash, owner,
     repository``). Null owners and repositories are not counted."""
@@ -66,10 +72,31 @@ def ownership(candidates: DataFrame) -> DataFrame:
                                           F.count_distinct("repository").alias("repositories"))
 
 
+def _judged(found: DataFrame, max_owners: int) -> DataFrame:
+    """Reported spans per ``text_key``, from ``text_key, owner, repository, candidates``."""
+    single = found.select("text_key", "owner", "repository", F.explode("candidates").alias("s"))
+    known = stage_table(ownership(single.select("s.hash", "owner", "repository")), "secret_owners")
+    judged = (single.select("text_key", "s.*").distinct().join(known, "hash")
+              .withColumn("copied", F.col("owners") > max_owners)
+              .where((F.col("kind") < len(PATTERNS)) | ~F.col("copied")))
+    return judged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
+        "start", "kind", "end", "hash", "owners", "repositories", "copied"))).alias("spans"))
+
+
+def _scanned(docs: DataFrame, id_col: str, owner: Column, repository: Column, text_col: str,
+             keep: Column) -> DataFrame:
+    """Candidates of every row beside ``keep``, written to the shared folder."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = docs.select(keep.alias("row"), F.xxhash64(F.col(id_col), text).alias("text_key"),
+                       owner.cast("string").alias("owner"), repository.cast("string").alias("repository"),
+                       _candidates(text).alias("found"))
+    return stage_table(rows.withColumn("candidates", _apart(F.col("found"))).drop("found"), "secrets")
+
+
 def find_secrets(docs: DataFrame, id_col: str, owner: Column, repository: Column, text_col: str = "text",
                  max_owners: int = MAX_OWNERS) -> DataFrame:
-    """One row per input row: ``id_col``, ``text_key`` and ``spans``, an array
-    of ``start, kind, end, hash, owners, repositories, copied``, in order.
+    """One row per input row: ``id_col`` and ``spans``, an array of ``start,
+    kind, end, hash, owners, repositories, copied``, in order.
 
     Positions count code points, ``end`` exclusive; ``kind`` is an index into
     ``KINDS``. ``copied`` marks values that more than ``max_owners`` distinct
@@ -77,23 +104,11 @@ def find_secrets(docs: DataFrame, id_col: str, owner: Column, repository: Column
     overlap no named span. Null and empty texts have no spans; repeated rows
     stay, each with the same spans.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    found = stage_table(
-        docs.select(F.col(id_col), F.xxhash64(F.col(id_col), text).alias("text_key"), owner.cast("string").alias("owner"),
-                    repository.cast("string").alias("repository"), _candidates(text).alias("c"))
-        .select(id_col, "text_key", "owner", "repository", "c.base",
-                F.filter("c.opaque", lambda o: ~F.exists("c.base", lambda b: (b["start"] < o["end"])
-                                                         & (o["start"] < b["end"]))).alias("opaque")), "secrets")
-    single = found.select("text_key", "owner", "repository", F.explode(F.concat("base", "opaque")).alias("s"))
-    known = stage_table(ownership(single.select("s.hash", "owner", "repository")), "secret_owners")
-    judged = (single.select("text_key", "s.*").distinct().join(known, "hash")
-              .withColumn("copied", F.col("owners") > max_owners)
-              .where((F.col("kind") < len(PATTERNS)) | ~F.col("copied")))
-    per_text = judged.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
-        "start", "kind", "end", "hash", "owners", "repositories", "copied"))).alias("spans"))
+    found = _scanned(docs, id_col, owner, repository, text_col, F.col(id_col))
+    per_text = _judged(found, max_owners)
     none = F.array().cast(per_text.schema["spans"].dataType)
-    return (found.select(id_col, "text_key").join(per_text, "text_key", "left")
-            .select(id_col, "text_key", F.coalesce("spans", none).alias("spans")))
+    return (found.select(F.col("row").alias(id_col), "text_key").join(per_text, "text_key", "left")
+            .select(id_col, F.coalesce("spans", none).alias("spans")))
 
 
 def span_list(spans: Column) -> Column:
@@ -122,10 +137,11 @@ def redact_secrets(docs: DataFrame, id_col: str, owner: Column, repository: Colu
     """``docs`` with credentials in ``text_col`` replaced by a mark that tells
     copied examples from values few owners hold. All other columns, null texts
     and texts without credentials stay as they are."""
-    found = find_secrets(docs, id_col, owner, repository, text_col).where(F.size("spans") > 0)
-    found = stage_table(found.select(F.col("text_key").alias("__key"), F.col("spans").alias("__spans"))
-                        .dropDuplicates(["__key"]), "secret_spans")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumn("__key", F.xxhash64(F.col(id_col), text)).join(found, "__key", "left")
-    return keyed.withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(
-        redact(F.col(text_col), F.col("__spans")))).select(*docs.columns)
+    rows = _scanned(docs, id_col, owner, repository, text_col, F.struct(*docs.columns))
+    # Only rows with candidates are shuffled; all others pass as they are.
+    hit = rows.where(F.size("candidates") > 0)
+    text = F.col(f"row.{text_col}")
+    cleaned = (hit.select("row", "text_key").join(_judged(hit, MAX_OWNERS), "text_key", "left")
+               .select(F.when(F.col("spans").isNull(), F.col("row")).otherwise(
+                   F.col("row").withField(text_col, redact(text, F.col("spans")))).alias("row")))
+    return rows.where(F.size("candidates") == 0).select("row.*").unionByName(cleaned.select("row.*"))
