@@ -1,76 +1,62 @@
-"""Parsing of raw annotator replies (a small Arrow-batched Python helper).
-
-A reply is usable when, after removing code fences, it reads as a JSON
-array (or, when the whole reply is not JSON, the span from its first '[' to
-its last ']' is one) whose first ``m`` elements are objects whose confidence,
-if present, converts to a number. Python's own ``json`` and ``float`` rules
-decide this, so the helper runs as a pandas UDF; everything around it
-(choosing the attempt, taxonomy coercion, padding, joins) is Spark SQL.
+"""Annotator replies as label and confidence items, with Spark's JSON functions.
+
+A reply is usable when its JSON is an array whose first elements, one for
+each requested text, are objects without a non-numeric confidence.
 """
 
 from __future__ import annotations
 
-import json
-import re
-
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-REPLY_ITEMS = T.ArrayType(T.StructType([
-    T.StructField("label", T.StringType()),
-    T.StructField("confidence", T.DoubleType()),
-]))
-
-_OPEN_FENCE = re.compile(r"^```[a-z]*\n?")
-_CLOSE_FENCE = re.compile(r"\n?```$")
-_SPAN = re.compile(r"\[.*\]", re.DOTALL)
-
-
-def parse_reply_text(raw: str | None, expected: int) -> list[tuple[str, float]] | None:
-    """Items of a usable reply (label text, clamped confidence), at most
-    ``expected`` of them; None when the reply is unusable."""
-    if raw is None:
-        return None
-    body = _OPEN_FENCE.sub("", raw.strip())
-    body = _CLOSE_FENCE.sub("", body.strip())
-    try:
-        data = json.loads(body)
-    except ValueError:
-        span = _SPAN.search(body)
-        if span is None:
-            return None
-        try:
-            data = json.loads(span.group())
-        except ValueError:
-            return None
-    if not isinstance(data, list):
-        return None
-    items = []
-    for item in data[:max(expected, 0)]:
-        if not isinstance(item, dict):
-            return None
-        label = item.get("label", "pos")
-        try:
-            conf = max(0.0, min(1.0, float(item.get("confidence", 0.5))))
-        except (TypeError, ValueError):
-            return None
-        items.append((label if isinstance(label, str) else str(label), conf))
-    return items
-
-
-@F.pandas_udf(T.StringType())
-def _parse_reply_json(raw: pd.Series, expected: pd.Series) -> pd.Series:
-    out = []
-    for r, m in zip(raw, expected):
-        items = parse_reply_text(None if pd.isna(r) else r, int(m) if not pd.isna(m) else 0)
-        out.append(None if items is None else
-                   json.dumps([{"label": a, "confidence": b} for a, b in items], allow_nan=True))
-    return pd.Series(out, dtype=object)
-
-
-def parse_reply(raw, expected):
-    """Items of usable replies as array<struct<label, confidence>>, null for
-    unusable ones. The Python helper hands back normalised JSON text, which
-    Spark decodes."""
-    return F.from_json(_parse_reply_json(raw, expected), REPLY_ITEMS)
+
+from corpusmill.functions import text as tx
+
+ITEMS_TYPE = "array<struct<label:string,confidence:double>>"
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _whole_json(text: Column) -> Column:
+    """The single JSON value that ``text`` consists of, else null. Inside
+    brackets, anything around or beside one value shows up as an error or as
+    further elements."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return _let(F.try_variant_get(wrapped, "$", "array<variant>"), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+
+
+def _unfenced(raw: Column) -> Column:
+    """``raw`` without surrounding white space and Markdown code fences."""
+    opened = F.regexp_replace(tx.strip_ws(raw), r"\A```[a-z]*\n?", "")
+    return F.regexp_replace(tx.strip_ws(opened), r"\n?```\z", "")
+
+
+def _item(element: Column, default_label: str) -> Column:
+    """Label and clamped confidence of one element; null when it is unusable."""
+    label = F.try_variant_get(element, "$.label", "variant")
+    stated = F.try_variant_get(element, "$.confidence", "variant")
+    number = F.when(stated.isNull(), F.lit(0.5)).otherwise(F.try_variant_get(element, "$.confidence", "double"))
+    usable = F.schema_of_variant(element).startswith("OBJECT") & (F.abs(number) < float("inf"))
+    text = F.when(label.isNull(), F.lit(default_label)).otherwise(
+        F.coalesce(F.try_variant_get(element, "$.label", "string"), F.to_json(label)))
+    return F.when(usable, F.struct(text.alias("label"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), number))
+                                   .alias("confidence")))
+
+
+def parse_reply(raw: Column, expected: Column, default_label: str = "pos") -> Column:
+    """The first ``expected`` items of a usable reply as ``ITEMS_TYPE``, else null.
+
+    The reply is read as JSON or, where it is none, from its first ``[`` to
+    its last ``]``. A missing label is ``default_label``, a missing confidence
+    0.5; numbers beyond the range of a double make the reply unusable.
+    """
+    def items(value: Column) -> Column:
+        listed = F.try_variant_get(value, "$", "array<variant>")
+        found = F.transform(F.slice(listed, F.lit(1), F.greatest(expected, F.lit(0)).cast("int")),
+                            lambda e: _item(e, default_label))
+        return _let(found, lambda f: F.when(~F.exists(f, lambda i: i.isNull()), f))
+
+    return _let(_unfenced(raw), lambda body: _let(
+        F.coalesce(_whole_json(body), _whole_json(F.nullif(F.regexp_extract(body, r"(?s)\[.*\]", 0), F.lit("")))), items))

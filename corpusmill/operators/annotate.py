@@ -58,18 +58,17 @@ def batch_members(corpus: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
                          (F.col("rank0") % batch_size + 1).cast("int").alias("pos"), "row_id")
 
 
-def usable_replies(requests: DataFrame, responses: DataFrame) -> DataFrame:
+def usable_replies(requests: DataFrame, responses: DataFrame, default_label: str = TAXONOMY[0]) -> DataFrame:
     """Per batch, the items of its lowest usable attempt.
 
     Columns: batch_id, attempt, items (array<struct<label, confidence>>).
     Batches without a usable reply are absent.
     """
-    ship_package(requests.sparkSession)
     m = requests.groupBy("batch_id").agg(F.count(F.lit(1)).alias("m"))
     replies = responses.select("batch_id", "attempt", "raw").dropDuplicates(["batch_id", "attempt"])
     parsed = (replies.join(m, "batch_id", "left")
                      .select("batch_id", "attempt",
-                             parse_reply(F.col("raw"), F.coalesce("m", F.lit(0))).alias("items"))
+                             parse_reply(F.col("raw"), F.coalesce("m", F.lit(0)), default_label).alias("items"))
                      .filter(F.col("items").isNotNull()))
     return parsed.groupBy("batch_id").agg(
         F.min("attempt").alias("attempt"),
@@ -100,10 +99,12 @@ def coerce_items(requests: DataFrame, chosen: DataFrame, labels: list[str] | Non
 
 
 def parse_label_responses(requests: DataFrame, responses: DataFrame, labels: list[str] | None = None,
-                          threshold: float = DISPUTE_THRESHOLD) -> DataFrame:
-    """Label, confidence, dispute flag and status per requested row."""
+                          threshold: float = DISPUTE_THRESHOLD, allow_new_labels: bool = False) -> DataFrame:
+    """Label, confidence, dispute flag and status per requested row. With
+    ``allow_new_labels`` a label outside the taxonomy is kept as it is."""
     reqs = requests.select("batch_id", "pos", "row_id").dropDuplicates(["batch_id", "pos"])
-    return coerce_items(reqs, usable_replies(reqs, responses), labels, threshold)
+    return coerce_items(reqs, usable_replies(reqs, responses, (labels or TAXONOMY)[0]), labels, threshold,
+                        allow_new_labels)
 
 
 def latest_reply_per_row(parsed: DataFrame) -> DataFrame:
@@ -315,9 +316,10 @@ def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_p
 
     Batches of ``batch_size`` consecutive rows are sent as one prompt each
     (``make_annotator()`` returns the function that answers a prompt, built
-    once per task); failed calls are retried with backoff. The raw replies
-    are written to ``raw_path`` before parsing, so a task retried by Spark
-    cannot change labels already derived. Returns row_id, auto_label,
+    once per task). Batches without a usable reply, be it a failed call or one
+    that cannot be parsed, are sent again, up to ``attempts`` times. Each
+    round's raw replies are written to ``raw_path`` before parsing, so a task
+    retried by Spark cannot change labels already derived. Returns row_id, auto_label,
     confidence, is_disputed and status per requested row.
     """
     spark = corpus.sparkSession
@@ -326,8 +328,16 @@ def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_p
     template = prompt_for("\u0000", labels, task)
     head, tail = template.split("\u0000")
     prompts = batches.select("batch_no", F.concat(F.lit(head), F.col("body"), F.lit(tail)).alias("body"))
-    call_annotator(prompts, make_annotator, attempts, backoff_seconds).write.parquet(raw_path)
-    replies = spark.read.parquet(raw_path)
     requests = batch_members(corpus, batch_size)
+    waiting = prompts
+    for turn in range(1, attempts + 1):
+        (call_annotator(waiting, make_annotator, 1).withColumn("attempt", F.lit(turn))
+         .write.parquet(f"{raw_path}/turn={turn}"))
+        replies = spark.read.parquet(raw_path)
+        answered = usable_replies(requests, replies, labels[0]).select(F.col("batch_id").alias("batch_no"))
+        waiting = prompts.join(answered, "batch_no", "left_anti")
+        if turn == attempts or waiting.isEmpty():
+            break
+        time.sleep(backoff_seconds * 2 ** (turn - 1))
     parsed = parse_label_responses(requests, replies, labels, threshold)
     return parsed.select("row_id", "auto_label", "confidence", "is_disputed", "status")

@@ -108,7 +108,7 @@ def clean(df: DataFrame, strategy: str = "balanced", label_map: dict[str, str] |
 
     conservative: labels, text cleaning, first row per cleaned text.
     balanced: conservative, then a 3 x IQR length filter.
-    aggressive: labels, text cleaning, exact and normalised dedup, 1.5 x IQR
+    aggressive: labels, text cleaning, exact and normalised dedup (one step), 1.5 x IQR
     filter, then a minimum length of 20 code points.
 
     The length filter needs fences of the deduplicated rows; ``materialize``
@@ -118,11 +118,12 @@ def clean(df: DataFrame, strategy: str = "balanced", label_map: dict[str, str] |
     """
     check_strategy(strategy)
     keep = materialize or (lambda d: d)
-    out = dedup_exact(clean_texts(normalize_labels(df, label_map)))
+    out = clean_texts(normalize_labels(df, label_map))
     if strategy == "conservative":
-        return out
+        return dedup_exact(out)
     if strategy == "balanced":
-        return filter_iqr(keep(out), 3.0)
+        return filter_iqr(keep(dedup_exact(out)), 3.0)
+    # Equal texts have equal keys, so the first row per key needs no exact dedup before it.
     out = keep(dedup_normalized(out.filter(F.col("text").isNotNull())))
     out = filter_iqr(out, 1.5)
     return out.filter(tx.char_length("text") >= MIN_LENGTH)

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.operators import annotate as ops
-from corpusmill.session import scratch_dir
+from corpusmill.plans.documents import write_json_arrays
+from corpusmill.session import scratch_dir, stage_table
 from corpusmill.sources.tables import read_table
 
 
@@ -43,8 +44,11 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_review_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Review tasks for rows with confidence below 0.7."""
-    return ops.review_tasks(_parsed(spark, root), read_table(spark, root, "corpus"))
+    """Review tasks for rows with confidence below 0.7, written as JSON arrays
+    for the review tool."""
+    tasks = stage_table(ops.review_tasks(_parsed(spark, root), read_table(spark, root, "corpus")), "review_tasks")
+    write_json_arrays(tasks, f"{scratch_dir(spark, 'review_queue')}/tasks")
+    return tasks
 
 
 def parse_review_export(spark: SparkSession, root: str) -> DataFrame:

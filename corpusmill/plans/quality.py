@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.operators import profile, quality
+from corpusmill.session import stage_table
 from corpusmill.sources.tables import read_table
 
 
@@ -58,8 +59,8 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """One-row quality report of the raw corpus."""
-    return quality.quality_report(_corpus(spark, root))
+    """One-row quality report of the raw corpus, written as a table."""
+    return stage_table(quality.quality_report(_corpus(spark, root)), "quality_report")
 
 
 def noisy_examples(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,8 @@ INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 def parse_payload(records: DataFrame) -> DataFrame:
     """Add ``fields`` (ordered map<string, variant>, null when the payload is
     not a JSON object)."""
-    return records.withColumn("fields", F.from_json("payload", "map<string,variant>"))
+    strict = F.from_json("payload", "map<string,variant>", {"allowSingleQuotes": "false"})
+    return records.withColumn("fields", F.when(F.col("payload").rlike(r"\}\s*\z"), strict))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -2,16 +2,52 @@
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 import pytest
 
-from corpusmill.functions.replies import parse_reply_text
+from pyspark.sql import functions as F
+
+from corpusmill.functions.replies import parse_reply
+from corpusmill.operators import annotate as ops
 from corpusmill.plans import annotation
+from corpusmill.plans.documents import write_json_arrays
 from corpusmill.sources.tables import read_table
 
 TAX = {"pos": "pos", "neg": "neg", "neutral": "neutral"}
 
 
+def _number(value) -> float | None:
+    """A confidence as a finite number, else None."""
+    try:
+        out = float(value)
+    except (TypeError, ValueError, OverflowError):
+        return None
+    return out if abs(out) < float("inf") else None
+
+
+def slow_reply(raw: str | None, wanted: int) -> list[tuple[str, float]] | None:
+    """The reply rules, stated once more with Python's JSON reader."""
+    body = (raw or "").strip()
+    if body.startswith("```"):
+        body = body[3:].lstrip("abcdefghijklmnopqrstuvwxyz")
+        body = (body[1:] if body.startswith("\n") else body).strip()
+    if body.endswith("```"):
+        body = body[:-3].removesuffix("\n")
+    value = None
+    for part in (body, body[body.find("["):body.rfind("]") + 1] if "[" in body else ""):
+        try:
+            value = json.loads(part)
+            break
+        except (ValueError, RecursionError):
+            continue
+    head = value[:wanted] if isinstance(value, list) else [None]
+    if not all(isinstance(e, dict) and _number(e.get("confidence", 0.5)) is not None for e in head):
+        return None
+    return [(str(e.get("label", "pos")), min(1.0, max(0.0, _number(e.get("confidence", 0.5))))) for e in head]
+
+
 def _pdf(spark, root, name):
     return read_table(spark, root, name).toPandas()
 
@@ -24,7 +60,7 @@ def brute_parse(req: pd.DataFrame, resp: pd.DataFrame) -> dict:
         if r.batch_id in chosen:
             continue
         raw = None if pd.isna(r.raw) else r.raw
-        items = parse_reply_text(raw, m.get(r.batch_id, 0))
+        items = slow_reply(raw, m.get(r.batch_id, 0))
         if items is not None:
             chosen[r.batch_id] = items
     out = {}
@@ -51,17 +87,51 @@ def test_parse_label_responses(spark, request, folder):
     assert got == want
 
 
-def test_reply_rules():
-    # Made-up annotator replies exercising each parsing rule.
-    assert parse_reply_text('```json\n[{"label":"NEG","confidence":1.4},{"label":"odd"}]\n```', 3) == \
-        [("NEG", 1.0), ("odd", 0.5)]
-    assert parse_reply_text('Sure! [{"label":"pos","confidence":"0.4"}] hope that helps', 1) == [("pos", 0.4)]
-    assert parse_reply_text('{"labels": [{"label": "pos"}]}', 1) is None
-    assert parse_reply_text('[{"label":"pos","confidence":"high"}]', 1) is None
-    assert parse_reply_text('[{"label":"pos"}, 3]', 1) == [("pos", 0.5)]
-    assert parse_reply_text('[{"label":"pos"}, 3]', 2) is None
-    assert parse_reply_text('[{"label": "pos", "confidence": 0.9', 1) is None
-    assert parse_reply_text(None, 1) is None
+# Made-up annotator replies exercising each parsing rule.
+REPLIES = [
+    ('```json\n[{"label":"NEG","confidence":1.4},{"label":"odd"}]\n```', 3, [("NEG", 1.0), ("odd", 0.5)]),
+    ('Sure! [{"label":"pos","confidence":"0.4"}] hope that helps', 1, [("pos", 0.4)]),
+    ('3 labels: [{"confidence":-2}]', 1, [("pos", 0.0)]),
+    ('{"labels": [{"label": "pos"}]}', 1, None),
+    ('[{"label":"pos","confidence":"high"}]', 1, None),
+    ('[{"label":"pos","confidence":null}]', 1, None),
+    ('[{"label":"pos"}, 3]', 1, [("pos", 0.5)]),
+    ('[{"label":"pos"}, 3]', 2, None),
+    ('[{"label": "pos", "confidence": 0.9', 1, None),
+    ("[" * 100_000, 1, None),
+    ('[{"label":"pos","confidence":1' + "0" * 400 + "}]", 1, None),
+    ("[]", 2, []), ("", 1, None), (None, 1, None),
+]
+
+
+def test_reply_rules(spark):
+    rows = spark.createDataFrame([(i, r, n) for i, (r, n, _) in enumerate(REPLIES)], "i int, raw string, n long")
+    got = {r.i: r.items for r in rows.select("i", parse_reply(F.col("raw"), F.col("n")).alias("items")).collect()}
+    for i, (raw, n, want) in enumerate(REPLIES):
+        assert (None if got[i] is None else [tuple(x) for x in got[i]]) == want == slow_reply(raw, n), raw and raw[:60]
+
+
+def test_unusable_replies_are_asked_for_again(spark, tmp_path):
+    # A made-up annotator that answers each batch only when asked a second time.
+    def annotator():
+        def answer(prompt):
+            seen = tmp_path / str(abs(hash(prompt)))
+            if not seen.exists():
+                seen.touch()
+                return "I cannot do that"
+            return json.dumps([{"label": "NEW", "confidence": 0.9}] * 2)
+        return answer
+
+    corpus = spark.createDataFrame([(i, f"text {i}") for i in range(4)], "row_id long, text string").coalesce(1)
+    got = ops.auto_label(corpus, annotator, f"{tmp_path}/raw", batch_size=4, backoff_seconds=0.0).collect()
+    assert [r.status for r in sorted(got)] == ["unknown_label"] * 2 + ["padded"] * 2
+    assert spark.read.parquet(f"{tmp_path}/raw").count() == 2
+
+
+def test_review_queue_is_written_as_json_arrays(spark, tmp_path):
+    write_json_arrays(spark.range(7).repartition(3), f"{tmp_path}/a")
+    parts = [json.loads(p.read_text()) for p in tmp_path.glob("a/part-*")]
+    assert len(parts) == 3 and sorted(r["id"] for p in parts for r in p) == list(range(7))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

@@ -285,3 +285,15 @@ def test_probe_sources_brute_force(spark, sf001):
 ])
 def test_paragraph_closing_rules(html, want):
     assert page_paragraphs(html) == want
+
+
+def test_text_nodes_keep_their_inner_white_space():
+    from corpusmill.sources.html_paragraphs import page_paragraphs
+    assert page_paragraphs("<p>a < b</p><p> x <b> y </b>&amp; z<!-- c --> w </p>") == ["a < b", "xy& zw"]
+
+
+def test_payloads_must_be_json_objects(spark):
+    from corpusmill.sources.landed import parse_payload
+    payloads = ["{'text': 'x'}", '{"text":"ok"} trailing', '{"text":"ok"} ', "[1]", None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
+    assert [r.i for r in parse_payload(rows).where("fields is not null").collect()] == [2]
