@@ -33,13 +33,19 @@ def _unfenced(raw: Column) -> Column:
     return F.regexp_replace(tx.strip_ws(opened), r"\n?```\z", "")
 
 
+def _array_part(text: Column) -> Column:
+    """``text`` from its first ``[`` to its last ``]``, null without them."""
+    first, last = F.instr(text, "["), F.length(text) + 1 - F.instr(F.reverse(text), "]")
+    return F.when((first > 0) & (last > first) & (last <= F.length(text)), F.substring(text, first, last - first + 1))
+
+
 def _item(element: Column, default_label: str) -> Column:
     """Label and clamped confidence of one element; null when it is unusable."""
     label = F.try_variant_get(element, "$.label", "variant")
     stated = F.try_variant_get(element, "$.confidence", "variant")
     number = F.when(stated.isNull(), F.lit(0.5)).otherwise(F.try_variant_get(element, "$.confidence", "double"))
     usable = F.schema_of_variant(element).startswith("OBJECT") & (F.abs(number) < float("inf"))
-    text = F.when(label.isNull(), F.lit(default_label)).otherwise(
+    text = F.when(label.isNull(), F.lit(default_label)).when(~F.is_variant_null(label),
         F.coalesce(F.try_variant_get(element, "$.label", "string"), F.to_json(label)))
     return F.when(usable, F.struct(text.alias("label"), F.greatest(F.lit(0.0), F.least(F.lit(1.0), number))
                                    .alias("confidence")))
@@ -49,8 +55,8 @@ def parse_reply(raw: Column, expected: Column, default_label: str = "pos") -> Co
     """The first ``expected`` items of a usable reply as ``ITEMS_TYPE``, else null.
 
     The reply is read as JSON or, where it is none, from its first ``[`` to
-    its last ``]``. A missing label is ``default_label``, a missing confidence
-    0.5; numbers beyond the range of a double make the reply unusable.
+    its last ``]``. A missing label is ``default_label``, a null one stays null,
+    a missing confidence is 0.5; numbers beyond the range of a double make the reply unusable.
     """
     def items(value: Column) -> Column:
         listed = F.try_variant_get(value, "$", "array<variant>")
@@ -59,4 +65,4 @@ def parse_reply(raw: Column, expected: Column, default_label: str = "pos") -> Co
         return _let(found, lambda f: F.when(~F.exists(f, lambda i: i.isNull()), f))
 
     return _let(_unfenced(raw), lambda body: _let(
-        F.coalesce(_whole_json(body), _whole_json(F.nullif(F.regexp_extract(body, r"(?s)\[.*\]", 0), F.lit("")))), items))
+        F.coalesce(_whole_json(body), _whole_json(_array_part(body))), items))

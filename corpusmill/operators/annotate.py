@@ -92,7 +92,7 @@ def coerce_items(requests: DataFrame, chosen: DataFrame, labels: list[str] | Non
                .otherwise("unknown_label"))
     missing = F.col("items").isNull() | item.isNull()
     label = (F.when(missing, F.lit(default)).when(known, matched)
-              .otherwise(raw_label if allow_new_labels else F.lit(default)))
+              .otherwise(F.coalesce(raw_label, F.lit(default)) if allow_new_labels else F.lit(default)))
     conf = F.when(missing, F.lit(0.0)).otherwise(item["confidence"])
     return j.select("batch_id", "pos", "row_id", label.alias("auto_label"), conf.alias("confidence"),
                     (conf < F.lit(threshold)).alias("is_disputed"), status.alias("status"))
@@ -198,16 +198,14 @@ def parse_review_export(exports: DataFrame) -> DataFrame:
                           choice.alias("choice")).filter("has").drop("has")
 
 
-def merge_review_corrections(annotated: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Apply review choices to the annotated corpus.
+def reviewed_rows(corpus: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Latest and earliest choice per reviewed row: ``row_id, last_choice, first_choice``.
 
     A review matches the row with ``row_id = id`` when that row's text equals
     the review's text (or the review has none), else the first row with the
-    review's exact text. Matched rows take the latest review's choice with
-    confidence 1.0, undisputed; a null source label takes the earliest
-    review's choice.
+    review's exact text.
     """
-    base = annotated.select("row_id", "text")
+    base = corpus.select("row_id", "text")
     by_id = reviews.alias("r").join(base.alias("b"), F.col("r.id") == F.col("b.row_id"), "left").select(
         "r.export_seq", "r.id", F.col("r.text").alias("rtext"), "r.choice",
         F.when(F.col("b.row_id").isNotNull() & (F.col("r.text").isNull() | (F.col("b.text") == F.col("r.text"))),
@@ -220,8 +218,17 @@ def merge_review_corrections(annotated: DataFrame, reviews: DataFrame) -> DataFr
     matched = (by_id.join(first_by_text, by_id["rtext"] == first_by_text["text"], "left")
                     .select("export_seq", "choice", F.coalesce("by_id", "by_text").alias("row_id"))
                     .filter(F.col("row_id").isNotNull()))
-    per_row = matched.groupBy("row_id").agg(F.max_by("choice", "export_seq").alias("last_choice"),
-                                            F.min_by("choice", "export_seq").alias("first_choice"))
+    return matched.groupBy("row_id").agg(F.max_by("choice", "export_seq").alias("last_choice"),
+                                         F.min_by("choice", "export_seq").alias("first_choice"))
+
+
+def merge_review_corrections(annotated: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Apply review choices to the annotated corpus. Rows that ``reviewed_rows``
+    matches take the latest review's choice with
+    confidence 1.0, undisputed; a null source label takes the earliest
+    review's choice.
+    """
+    per_row = reviewed_rows(annotated, reviews)
     j = annotated.join(per_row.withColumn("__hit", F.lit(True)), "row_id", "left")
     return j.select(
         "row_id",
@@ -341,3 +348,37 @@ def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_p
         time.sleep(backoff_seconds * 2 ** (turn - 1))
     parsed = parse_label_responses(requests, replies, labels, threshold)
     return parsed.select("row_id", "auto_label", "confidence", "is_disputed", "status")
+
+
+def new_label_proposals(labeled: DataFrame, labels: list[str] | None = None) -> DataFrame:
+    """Frequency and mean confidence of labels outside the taxonomy, from rows
+    labeled with ``allow_new_labels``."""
+    new = labeled.filter(~F.col("auto_label").isin(labels or TAXONOMY))
+    return new.groupBy(F.col("auto_label").alias("label")).agg(F.count(F.lit(1)).alias("n_rows"),
+                                                               F.avg("confidence").alias("mean_confidence"))
+
+
+def batches_to_retry(corpus: DataFrame, requests: DataFrame, responses: DataFrame, attempts: int = 3,
+                     prefix: int = TEXT_PREFIX) -> DataFrame:
+    """Requested batches without a usable reply, with the request to send
+    again; ``next_attempt`` is null once ``attempts`` are used up."""
+    reqs = requests.select("batch_id", "pos", "row_id").dropDuplicates(["batch_id", "pos"])
+    open_rows = reqs.join(usable_replies(reqs, responses), "batch_id", "left_anti")
+    line = F.concat(F.col("pos").cast("string"), F.lit(". "), F.coalesce(F.substring("text", 1, prefix), F.lit("")))
+    bodies = (open_rows.join(corpus.select("row_id", "text"), "row_id", "left")
+              .groupBy("batch_id").agg(F.array_sort(F.collect_list(F.struct("pos", line.alias("line")))).alias("m")))
+    last = responses.groupBy("batch_id").agg(F.max("attempt").alias("last_attempt"))
+    used = F.coalesce("last_attempt", F.lit(0))
+    return bodies.join(last, "batch_id", "left").select(
+        "batch_id", used.alias("last_attempt"), F.when(used < attempts, used + 1).alias("next_attempt"),
+        F.size("m").alias("n_texts"), F.array_join("m.line", "\n").alias("body"))
+
+
+def review_changes_by_confidence(corpus: DataFrame, parsed: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviewed and overturned automatic labels per confidence band of a tenth."""
+    auto = annotated_corpus(corpus, parsed).filter(F.col("auto_label").isNotNull())
+    rows = auto.join(reviewed_rows(corpus, reviews), "row_id")
+    band = sum((F.col("confidence") >= i / 10).cast("int") for i in range(1, 10))
+    changed = F.count_if(F.col("last_choice") != F.col("auto_label"))
+    return rows.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("n_reviewed"), changed.alias("n_changed"),
+                                                (changed / F.count(F.lit(1))).alias("changed_share"))

@@ -52,6 +52,11 @@ def dedup_normalized(df: DataFrame) -> DataFrame:
     return first_per_key(df, tx.norm_key("text"))
 
 
+def dedup_punct_insensitive(df: DataFrame) -> DataFrame:
+    """First row of texts that differ only in punctuation, case or white space."""
+    return first_per_key(df, tx.punct_key("text"))
+
+
 def length_fences(df: DataFrame, multiplier: float) -> tuple[float, float] | None:
     """Inclusive IQR fences of the text lengths of ``df`` (None without text).
 

@@ -3,7 +3,7 @@ histograms, per-class box statistics, top words and script mix."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
@@ -161,13 +161,36 @@ def top_words_by_class(df: DataFrame, k: int = 10) -> DataFrame:
         .select("label", "rank", "word", "n")
 
 
+def _script(text: Column) -> Column:
+    """Whether a text holds Cyrillic letters, Latin ones, both or neither."""
+    cyr, lat = text.rlike(r"[\p{IsCyrillic}&&\p{L}]"), text.rlike(r"[\p{IsLatin}&&\p{L}]")
+    return F.when(cyr & lat, "mixed").when(cyr, "cyrillic").when(lat, "latin").otherwise("none")
+
+
+def language_mix_by_source(df: DataFrame) -> DataFrame:
+    """Texts and share of texts per source and script."""
+    counts = (df.filter(F.col("text").isNotNull()).groupBy("source", _script(F.col("text")).alias("script"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    return counts.select("source", "script", "n",
+                         (F.col("n") / F.sum("n").over(Window.partitionBy("source"))).alias("share"))
+
+
+def label_spelling_report(df: DataFrame) -> DataFrame:
+    """Raw label spellings per trimmed lower-case form, and those that the
+    label map does not yet turn into the form's canonical label."""
+    per_label = df.filter(F.col("label").isNotNull()).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    form = F.lower(tx.strip_ws("label"))
+    rows = per_label.select("label", "n", form.alias("form"), tx.normalize_label("label").alias("now")).withColumn(
+        "canonical", tx.normalize_label("form"))
+    return rows.groupBy("form", "canonical").agg(
+        F.sum("n").alias("n_rows"), F.array_sort(F.collect_list("label")).alias("spellings"),
+        F.array_sort(F.collect_list(F.when(F.col("now") != F.col("canonical"), F.col("label")))).alias("to_map"))
+
+
 def script_mix(df: DataFrame) -> DataFrame:
     """Share of texts with Cyrillic letters only, Latin only, both or neither."""
     base = df.filter(F.col("text").isNotNull())
-    cyr = F.col("text").rlike(r"[\p{IsCyrillic}&&\p{L}]")
-    lat = F.col("text").rlike(r"[\p{IsLatin}&&\p{L}]")
-    script = (F.when(cyr & lat, "mixed").when(cyr, "cyrillic").when(lat, "latin").otherwise("none"))
-    counts = base.groupBy(script.alias("script")).agg(F.count(F.lit(1)).alias("n"))
+    counts = base.groupBy(_script(F.col("text")).alias("script")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(F.lit(1))
     return counts.select("script", "n", (F.col("n") / F.sum("n").over(w)).alias("share"))
 

@@ -141,3 +141,21 @@ hit as (select export_seq, id, text,
         from last)
 select export_seq, id, text, h[1].value.choices[1] as choice from hit where len(h) > 0
 """
+
+
+def new_label_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Labels the annotator invented; the labeled rows are written as well."""
+    labeled = ops.parse_label_responses(read_table(spark, root, "label_requests"),
+                                        read_table(spark, root, "label_responses"), allow_new_labels=True)
+    return ops.new_label_proposals(stage_table(labeled, "open_labels"))
+
+
+def batches_to_retry(spark: SparkSession, root: str) -> DataFrame:
+    """Batches without a usable reply and the requests to send again."""
+    return ops.batches_to_retry(*(read_table(spark, root, n) for n in ("corpus", "label_requests", "label_responses")))
+
+
+def review_changes_by_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """How often review overturns the automatic label, by confidence."""
+    return ops.review_changes_by_confidence(read_table(spark, root, "corpus"), _parsed(spark, root),
+                                            ops.parse_review_export(read_table(spark, root, "review_exports")))

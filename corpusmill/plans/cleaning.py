@@ -64,6 +64,11 @@ def dedup_exact(spark: SparkSession, root: str) -> DataFrame:
     return ops.dedup_exact(_corpus(spark, root))
 
 
+def dedup_punct_insensitive(spark: SparkSession, root: str) -> DataFrame:
+    """First row of texts equal but for punctuation, case and white space."""
+    return ops.dedup_punct_insensitive(_corpus(spark, root))
+
+
 def dedup_normalized(spark: SparkSession, root: str) -> DataFrame:
     """First row of every normalised text, its own text kept."""
     return ops.dedup_normalized(_corpus(spark, root))

@@ -113,6 +113,16 @@ def top_words_by_class(spark: SparkSession, root: str) -> DataFrame:
     return profile.top_words_by_class(_corpus(spark, root))
 
 
+def language_mix_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Script mix of each source's texts."""
+    return profile.language_mix_by_source(_corpus(spark, root))
+
+
+def label_spelling_report(spark: SparkSession, root: str) -> DataFrame:
+    """Label spellings that the label map should cover."""
+    return profile.label_spelling_report(_corpus(spark, root))
+
+
 def script_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of Cyrillic, Latin, mixed and other texts."""
     return profile.script_mix(_corpus(spark, root))
