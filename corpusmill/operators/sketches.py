@@ -4,27 +4,20 @@
   with accuracy 10,000, i.e. rank error about 1/10,000.
 - Distinct texts and keys: HyperLogLog++ (``approx_count_distinct``) with
   0.5% relative standard deviation, so 2% is four deviations.
-- Top words: Misra-Gries summaries. Every partition keeps at most ``k``
-  counters (decrementing by its (k+1)-th largest count); summaries merge by
-  summing, and each word's estimate undercounts by at most T / (k + 1) for T
-  words in total. The shuffle carries at most ``k`` rows per partition.
+- Top words: ``approx_top_k``, a frequent-items sketch that tracks a fixed number
+  of words in every task; counts are off by at most 3.5 / that number of all words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
 from corpusmill.operators.profile import content_words
-from corpusmill.session import ship_package
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
-HEAVY_HITTER_COUNTERS = 4000
+TRACKED_WORDS = 10_000
 
 
 def approx_length_quantiles(df: DataFrame, probs: list[float] | None = None, accuracy: int = 10000) -> DataFrame:
@@ -44,27 +37,8 @@ def approx_distinct_texts(df: DataFrame, rsd: float = 0.005) -> DataFrame:
                     F.approx_count_distinct(tx.norm_key("text"), rsd).cast("long").alias("n_distinct_keys"))
 
 
-def _misra_gries(k: int):
-    def summarise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for pdf in frames:
-            counts.update(pdf["word"].tolist())
-        if len(counts) > k:
-            cut = sorted(counts.values(), reverse=True)[k]
-            counts = Counter({w: c - cut for w, c in counts.items() if c > cut})
-        if counts:
-            yield pd.DataFrame({"word": pd.Series(list(counts.keys()), dtype=object),
-                                "n": pd.Series([int(c) for c in counts.values()], dtype="int64")})
-    return summarise
-
-
-def approx_top_words(df: DataFrame, top: int = 20, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+def approx_top_words(df: DataFrame, top: int = 20, tracked: int = TRACKED_WORDS) -> DataFrame:
     """Approximate ``top`` most frequent content words with estimated counts."""
     words = content_words(df.filter(F.col("text").isNotNull())).select("word")
-    ship_package(df.sparkSession)
-    partial = words.mapInPandas(_misra_gries(counters), "word string, n long")
-    merged = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    best = merged.orderBy(F.desc("n"), F.asc("word")).limit(top)
-    return best.select("word", F.col("n").cast("long").alias("n"),
-                       F.row_number().over(Window.orderBy(F.desc("n"), F.asc("word"))).alias("rank")) \
-        .select("word", "n")
+    best = words.agg(F.expr(f"approx_top_k(word, {int(top)}, {int(tracked)})").alias("best"))
+    return best.select(F.explode("best").alias("b")).select(F.col("b.item").alias("word"), F.col("b.count").alias("n"))

@@ -14,7 +14,7 @@ from corpusmill.operators import clean as clean_ops
 from corpusmill.operators import quality
 from corpusmill.operators.ranking import global_rank
 from corpusmill.plans.cleaning import stage
-from corpusmill.session import scratch_dir
+from corpusmill.session import scratch_dir, stage_table
 from corpusmill.sources import api, collect, feeds, html_paragraphs, landed
 from corpusmill.sources.tables import read_table
 
@@ -91,8 +91,9 @@ def run_collection(spark: SparkSession, frames: list[tuple[str, DataFrame]], out
     candidates, report = gather_candidates(spark, frames, out_dir)
     spark.createDataFrame(report, "source_kind string, outcome string").write \
         .parquet(os.path.join(out_dir, "source_report"))
-    collected_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    merged = collect.merge_first(candidates)
+    collected_at = dt.datetime.now(dt.timezone.utc)
+    # Ranking reads the merged rows twice.
+    merged = stage_table(collect.merge_first(candidates), "merged_sources")
     with_ids = global_rank(merged, ["rank", "origin_id", "position"], out_col="row_id")
     corpus = with_ids.select("row_id", "text", "label", "source", "rank", "origin_id", "position",
                              F.lit(collected_at).cast("timestamp").alias("collected_at"))

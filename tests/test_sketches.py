@@ -26,9 +26,10 @@ def test_quantiles_distinct_and_heavy_hitters(spark, sf001):
     words = Counter(w for t in texts for w in re.findall("[a-z]+", t.lower())
                     if len(w) > 2 and w not in STOP_WORDS)
     total = sum(words.values())
-    got = sketches.approx_top_words(corpus, counters=50).collect()
+    got = sketches.approx_top_words(corpus).collect()
+    assert len(got) == 20
     for r in got:
-        assert abs(r.n - words[r.word]) <= 0.001 * total or abs(r.n - words[r.word]) <= total / 51
+        assert abs(r.n - words[r.word]) <= 0.001 * total
     twentieth = sorted(words.values(), reverse=True)[19]
     listed = {r.word for r in got}
     for w, c in words.items():
