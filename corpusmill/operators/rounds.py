@@ -41,7 +41,5 @@ def run_rounds(split: DataFrame, strategy: str = "entropy", iterations: int = 5,
         else:
             picked = active.select(score(bundle, pool), strategy, k=batch)
         ids = [r["row_id"] for r in picked.select("row_id").collect()]
-        if not ids:
-            moved = moved
         moved = moved + ids
     return history

@@ -50,7 +50,7 @@ def extract_feed_entries(spark: SparkSession, root: str) -> DataFrame:
     return feeds.extract_feed_entries(read_table(spark, root, "feed_docs"))
 
 
-def _source_frames(spark, root):
+def source_frames(spark, root):
     records, classes = _landed(spark, root)
     return collect.candidate_frames(records, classes, read_table(spark, root, "web_pages"),
                                     read_table(spark, root, "api_bodies"), read_table(spark, root, "feed_docs"))
@@ -104,7 +104,7 @@ def run_collection(spark: SparkSession, frames: list[tuple[str, DataFrame]], out
 
 def collect_sources(spark: SparkSession, root: str) -> DataFrame:
     """Whole collection job: every landed source merged into one corpus table."""
-    corpus = run_collection(spark, _source_frames(spark, root), scratch_dir(spark, "collect"))
+    corpus = run_collection(spark, source_frames(spark, root), scratch_dir(spark, "collect"))
     return corpus.select(*COLLECTED_COLUMNS)
 
 
@@ -160,7 +160,7 @@ def run_collect_and_clean(spark: SparkSession, frames: list[tuple[str, DataFrame
 
 def collect_and_clean(spark: SparkSession, root: str) -> DataFrame:
     """Entry job: collect every source and clean with the default strategy."""
-    out = run_collect_and_clean(spark, _source_frames(spark, root), scratch_dir(spark, "collect_and_clean"))
+    out = run_collect_and_clean(spark, source_frames(spark, root), scratch_dir(spark, "collect_and_clean"))
     return out.select("source", "origin_id", "position", "text", "label")
 
 

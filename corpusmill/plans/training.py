@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.operators import evaluate, models, rounds, splits
 from corpusmill.operators import features as feat
-from corpusmill.operators.active import STRATEGIES
+from corpusmill.operators.active import BATCH, STRATEGIES, entropy_score
+from corpusmill.plans.annotation import annotation_round
 from corpusmill.plans.cleaning import cleaned_corpus
 from corpusmill.session import scratch_dir
 from corpusmill.sources.tables import read_table
@@ -135,7 +136,7 @@ def run_training(spark: SparkSession, labeled: DataFrame, out_dir: str, test_siz
     pred = _stored(spark, models.score(bundle, test, ["label"]), "test_scores")
     reloaded, _ = models.load_bundle(bundle_path, spark)
     again = models.score(reloaded, test, ["label"])
-    diff = pred.select("row_id", "prediction").exceptAll(again.select("row_id", "prediction")).count()
+    diff = pred.exceptAll(again).count()
     if diff:
         raise RuntimeError(f"reloaded model scores {diff} rows differently")
     evaluate.evaluation_metrics(pred).write.parquet(os.path.join(out_dir, "metrics"))
@@ -170,15 +171,15 @@ HISTORY_STRUCT = T.StructType([
     T.StructField("f1", T.DoubleType())])
 
 
-def _al_split(spark: SparkSession, root: str, seed_size: int = 50) -> DataFrame:
-    labeled = labeled_rows(spark, root)
+def selection_split(spark: SparkSession, labeled: DataFrame, seed_size: int = 50) -> DataFrame:
+    """Stored test, seed and pool split of labeled rows, with their terms."""
     split = splits.seed_pool_test_split(labeled, seed_size=seed_size)
     return _stored(spark, feat.with_terms(split).drop("__tok"), "al_split")
 
 
 def selection_rounds(spark: SparkSession, root: str, strategy: str = "entropy") -> DataFrame:
     """Five rounds of refitting, evaluating and moving 20 pool rows."""
-    history = rounds.run_rounds(_al_split(spark, root), strategy)
+    history = rounds.run_rounds(selection_split(spark, labeled_rows(spark, root)), strategy)
     return spark.createDataFrame([h[1:] for h in history],
                                  "iteration int, n_labeled long, accuracy double, f1 double")
 
@@ -202,4 +203,23 @@ def run_strategy_comparison(spark: SparkSession, split: DataFrame, out_dir: str,
 
 def compare_strategies(spark: SparkSession, root: str) -> DataFrame:
     """Entropy, margin and random selection on identical splits."""
-    return run_strategy_comparison(spark, _al_split(spark, root), scratch_dir(spark, "strategies"))
+    return run_strategy_comparison(spark, selection_split(spark, labeled_rows(spark, root)), scratch_dir(spark, "strategies"))
+
+
+def next_labeling_batch(spark: SparkSession, root: str, batch: int = BATCH) -> DataFrame:
+    """The unlabeled texts that a model of all labeled ones is least sure about."""
+    cleaned = cleaned_corpus(spark, read_table(spark, root, "corpus"), "aggressive").select("row_id", "text", "label")
+    bundle, _ = models.fit_bundle(cleaned.where("label is not null"), "logreg", feat.SELECTION_MAX_TERMS)
+    scored = models.score(bundle, cleaned.where("label is null").drop("label"), ["text"])
+    top = (scored.withColumn("score", entropy_score(F.col("probability")))
+           .orderBy(F.desc("score"), "row_id").limit(batch))
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "row_id"))
+    return top.select("row_id", rank.alias("rank"), "text", "prediction", "score")
+
+
+def train_on_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Train on automatic labels, corrected by review, instead of source labels."""
+    cleaned = cleaned_corpus(spark, read_table(spark, root, "corpus"), "aggressive").select("row_id", "text")
+    annotated = annotation_round(spark, root).where("auto_label is not null")
+    labeled = cleaned.join(annotated.select("row_id", F.col("auto_label").alias("label")), "row_id")
+    return run_training(spark, _stored(spark, labeled, "annotated_training_rows"), scratch_dir(spark, "training"))

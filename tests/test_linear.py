@@ -1,0 +1,61 @@
+"""Linear classifiers: solutions checked through their own dense gradient."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+
+from corpusmill.operators import models
+
+
+def _rows(n: int, k: int, d: int = 12):
+    rng = np.random.default_rng(3)
+    x = rng.random((n, d)) * (rng.random((n, d)) < 0.4)
+    y = (x[:, :k] + 0.2 * rng.random((n, k))).argmax(axis=1)
+    return x, y
+
+
+def _frame(spark, x, y):
+    return spark.createDataFrame(
+        [(i, f"c{c}", Vectors.sparse(x.shape[1], [(j, float(v)) for j, v in enumerate(row) if v]), float(c))
+         for i, (row, c) in enumerate(zip(x, y))], ["row_id", "label", "features", "label_idx"])
+
+
+def test_logistic_fit_has_no_gradient_left(spark):
+    for k in (2, 4):
+        x, y = _rows(300, k)
+        model, n = models.fit_logistic(_frame(spark, x, y).repartition(3), k, x.shape[1])
+        w, b = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+        z = x @ w.T + b
+        if k == 2:
+            z = np.column_stack([np.zeros(n), z])
+        p = np.exp(z) / np.exp(z).sum(axis=1, keepdims=True)
+        slope = (p - np.eye(k)[y])[:, -len(w):]
+        assert n == 300
+        assert np.abs(slope.T @ x / n + w / n).max() < 2e-6
+        assert np.abs(slope.mean(axis=0)).max() < 2e-6
+        scored = model.transform(_frame(spark, x, y)).select("row_id", vector_to_array("probability").alias("p"))
+        assert all(np.allclose(r.p, p[r.row_id]) for r in scored.collect())
+
+
+def test_calibrated_svm_probabilities_and_accuracy(spark):
+    for k in (2, 4):
+        x, y = _rows(300, k)
+        classes = [f"c{i}" for i in range(k)]
+        df = _frame(spark, x, y)
+        out = models.calibrated_svm(df, df, classes, x.shape[1]).collect()
+        assert len(out) == 300
+        for r in out:
+            assert abs(sum(r.probability) - 1) < 1e-9 and min(r.probability) >= 0
+            assert r.prediction == classes[int(np.argmax(r.probability))]
+        assert np.mean([r.label == r.prediction for r in out]) > 0.8
+
+
+def test_svm_class_with_one_row_has_no_share_in_its_fold(spark):
+    x, y = _rows(90, 3)
+    y = np.where(y == 2, 0, y)
+    y[0] = 2
+    df = _frame(spark, x, y)
+    out = models.calibrated_svm(df, df, ["c0", "c1", "c2"], x.shape[1]).collect()
+    assert all(abs(sum(r.probability) - 1) < 1e-9 for r in out)

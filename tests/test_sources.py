@@ -169,7 +169,7 @@ def test_balanced_sample_example(spark):
 def test_collect_sources_keeps_first_per_text(spark, sf001):
     got = collection.collect_sources(spark, sf001).toPandas()
     assert got.text.is_unique
-    frames = dict(collection._source_frames(spark, sf001))
+    frames = dict(collection.source_frames(spark, sf001))
     allc = pd.concat([f.toPandas() for f in frames.values()])
     first = allc.sort_values(["rank", "origin_id", "position"]).drop_duplicates("text")
     want = {(r.text, r.source, r.origin_id, r.position) for r in first.itertuples()}
