@@ -39,6 +39,14 @@ def test_logistic_fit_has_no_gradient_left(spark):
         assert all(np.allclose(r.p, p[r.row_id]) for r in scored.collect())
 
 
+def test_one_partition_and_several_reach_the_same_weights(spark):
+    x, y = _rows(300, 3)
+    df = _frame(spark, x, y)
+    one, _ = models.fit_logistic(df.coalesce(1), 3, x.shape[1])
+    several, _ = models.fit_logistic(df.repartition(4), 3, x.shape[1])
+    assert np.allclose(one.coefficientMatrix.toArray(), several.coefficientMatrix.toArray(), atol=1e-3)
+
+
 def test_calibrated_svm_probabilities_and_accuracy(spark):
     for k in (2, 4):
         x, y = _rows(300, k)
