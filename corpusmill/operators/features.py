@@ -15,7 +15,7 @@ import math
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -99,12 +99,15 @@ def feature_pipeline(terms: list[str], idf: list[float], include_terms: bool = T
 def tfidf_long(rows: DataFrame, terms: list[str], idf: list[float]) -> DataFrame:
     """(row_id, term, weight) of every vocabulary term in each row: term
     count times idf, divided by the row's Euclidean norm. The vocabulary side
-    of the join is at most ``max_terms`` rows and is broadcast."""
+    of the join is at most ``max_terms`` rows and is broadcast. Texts move to
+    their partition once, before they are taken apart; counts and norms then
+    need no further shuffle."""
     spark = rows.sparkSession
     vocab = spark.createDataFrame(list(zip(terms, idf)), "term string, idf double")
-    occ = explode_terms(with_terms(rows).select("row_id", "terms"))
+    placed = rows.select("row_id", *(c for c in ("text", "terms") if c in rows.columns)).repartition("row_id")
+    occ = explode_terms(with_terms(placed).select("row_id", "terms"))
     tf = occ.join(F.broadcast(vocab), "term").groupBy("row_id", "term").agg(
         F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
     raw = tf.select("row_id", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    norms = raw.groupBy("row_id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return raw.join(norms, "row_id").select("row_id", "term", (F.col("w") / F.col("norm")).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("row_id")))
+    return raw.select("row_id", "term", (F.col("w") / norm).alias("weight"))

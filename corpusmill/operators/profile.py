@@ -101,11 +101,31 @@ def equal_width_histogram(values: DataFrame, series: str, bins: int,
 
 
 def length_histogram(df: DataFrame, char_clip: int = 5000, word_clip: int = 800, bins: int = 50) -> DataFrame:
-    """Histograms of chars clipped at ``char_clip`` and words clipped at ``word_clip``."""
-    base = df.filter(F.col("text").isNotNull())
-    chars = base.select(F.least(tx.char_length("text"), F.lit(char_clip)).alias("v"))
-    words = base.select(F.least(tx.word_count("text"), F.lit(word_clip)).alias("v"))
-    return equal_width_histogram(chars, "chars", bins).unionByName(equal_width_histogram(words, "words", bins))
+    """Histograms of chars clipped at ``char_clip`` and words clipped at ``word_clip``.
+
+    One pass counts the texts per clipped length; each series then holds at
+    most as many lengths as its clip value, which are binned in one row.
+    """
+    series = F.create_map(F.lit("chars"), F.least(tx.char_length("text"), F.lit(char_clip)),
+                          F.lit("words"), F.least(tx.word_count("text"), F.lit(word_clip)))
+    counts = (df.filter(F.col("text").isNotNull()).select(F.explode(series).alias("series", "v"))
+                .groupBy("series", "v").agg(F.count(F.lit(1)).alias("cnt")))
+    one = F.min("v") == F.max("v")
+    lengths = counts.groupBy("series").agg(
+        (F.min("v") - F.when(one, 0.5).otherwise(0.0)).alias("lo"),
+        (F.max("v") + F.when(one, 0.5).otherwise(0.0)).alias("hi"),
+        F.collect_list(F.struct(F.col("v").cast("double").alias("v"), "cnt")).alias("values"))
+    span = F.col("hi") - F.col("lo")
+    width = span / bins
+
+    def bin_of(v: Column) -> Column:
+        return F.least(F.floor((v - F.col("lo")) * float(bins) / span), F.lit(bins - 1))
+
+    each = lengths.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    n = F.aggregate("values", F.lit(0).cast("long"),
+                    lambda acc, x: acc + F.when(bin_of(x["v"]) == F.col("bin"), x["cnt"]).otherwise(0))
+    return each.select("series", "bin", (F.col("lo") + F.col("bin") * width).alias("bin_lo"),
+                       (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_hi"), n.alias("n"))
 
 
 def length_by_class(df: DataFrame, whisker: float = 1.5) -> DataFrame:

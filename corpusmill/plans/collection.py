@@ -26,8 +26,15 @@ def _landed(spark, root):
 
 
 def scan_dataset_records(spark: SparkSession, root: str) -> DataFrame:
-    """Corpus rows of landed parquet and jsonl dataset splits."""
-    return landed.scan_dataset_records(*_landed(spark, root))
+    """Corpus rows of landed parquet and jsonl dataset splits. Records whose
+    payload is not a JSON object are set aside in a table of their own, with
+    their number per dataset beside it."""
+    records, classes = _landed(spark, root)
+    out = scratch_dir(spark, "dataset_records")
+    rejected = os.path.join(out, "unparseable")
+    landed.unparseable_records(records).write.parquet(rejected)
+    spark.read.parquet(rejected).groupBy("dataset").count().write.parquet(os.path.join(out, "unparseable_counts"))
+    return landed.scan_dataset_records(records, classes)
 
 
 def scan_largest_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +48,11 @@ def extract_page_paragraphs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_api_records(spark: SparkSession, root: str) -> DataFrame:
-    """Corpus rows of the records in stored API response bodies."""
-    return api.extract_api_records(read_table(spark, root, "api_bodies"))
+    """Corpus rows of the records in stored API response bodies. Bodies that
+    fail to parse or hold no list are reported in a table of their own."""
+    bodies = read_table(spark, root, "api_bodies")
+    api.failed_bodies(bodies).write.parquet(os.path.join(scratch_dir(spark, "api_records"), "failed_bodies"))
+    return api.extract_api_records(bodies)
 
 
 def extract_feed_entries(spark: SparkSession, root: str) -> DataFrame:

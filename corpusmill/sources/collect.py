@@ -40,20 +40,22 @@ def merge_first(candidates: DataFrame) -> DataFrame:
 def probe_sources(records: DataFrame, classes: DataFrame, pages: DataFrame, bodies: DataFrame,
                   feed_docs: DataFrame, first_n: int = 10) -> DataFrame:
     """Per source tag: does any of its first ``first_n`` raw items give a row?"""
-    recs = landed.distinct_records(records)
-    ds = recs.filter(F.col("file_format").isin("parquet", "jsonl"))
-    ds_rows = landed.scan_dataset_records(records, classes).select("record_id", F.lit(True).alias("ok"))
-    ds_items = ds.join(ds_rows, "record_id", "left").select(
-        F.concat(F.lit("hf:"), "dataset").alias("source"),
-        F.struct("file_path", "row_no", "record_id").alias("o"), F.coalesce("ok", F.lit(False)).alias("ok"))
-    csv = recs.join(landed.largest_csv_files(records), ["dataset", "file_path"], "left_semi")
-    csv_rows = landed.scan_largest_csv(records).select("record_id", F.lit(True).alias("ok"))
-    csv_items = csv.join(csv_rows, "record_id", "left").select(
-        F.concat(F.lit("kaggle:"), "dataset").alias("source"),
-        F.struct("file_path", "row_no", "record_id").alias("o"), F.coalesce("ok", F.lit(False)).alias("ok"))
-
     def kept(text):
         return F.coalesce(F.length(text) > 0, F.lit(False))
+
+    def first_records(recs: DataFrame, prefix: str, group: list[str], keys: tuple[list[str], list[str]]) -> DataFrame:
+        """The first records of every dataset, conformed after they are picked."""
+        order = Window.partitionBy("dataset").orderBy("file_path", "row_no", "record_id")
+        first = recs.withColumn("__n", F.row_number().over(order)).filter(F.col("__n") <= first_n)
+        roles = landed.field_roles(landed.parse_payload(recs), group, *keys)
+        rows = landed.conform(landed.parse_payload(first), roles, group, None)
+        return rows.select(F.concat(F.lit(prefix), "dataset").alias("source"),
+                           F.struct("file_path", "row_no", "record_id").alias("o"), kept(F.col("text")).alias("ok"))
+
+    ds_items = first_records(landed.dataset_records(records), "hf:", ["dataset"],
+                             (landed.TEXT_KEYS, landed.LABEL_KEYS))
+    csv_items = first_records(landed.largest_csv_records(records), "kaggle:", ["dataset", "file_path"],
+                              (landed.CSV_TEXT_KEYS, landed.CSV_LABEL_KEYS))
     page_items = html_paragraphs.paragraph_items(pages).select(
         F.concat(F.lit("scrape:"), "url").alias("source"),
         F.struct(F.lit("").alias("file_path"), F.col("page_id").alias("row_no"),
@@ -70,9 +72,8 @@ def probe_sources(records: DataFrame, classes: DataFrame, pages: DataFrame, bodi
     w = Window.partitionBy("source").orderBy("o")
     first = items.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") <= first_n)
     usable = first.groupBy("source").agg(F.max("ok").alias("usable"))
-    sources = (ds.select(F.concat(F.lit("hf:"), "dataset").alias("source"))
-                 .unionByName(recs.filter(F.col("file_format") == "csv").select(
-                     F.concat(F.lit("kaggle:"), "dataset").alias("source")))
+    kind = F.when(F.col("file_format") == "csv", "kaggle:").when(F.col("file_format").isin("parquet", "jsonl"), "hf:")
+    sources = (records.filter(kind.isNotNull()).select(F.concat(kind, "dataset").alias("source"))
                  .unionByName(pages.select(F.concat(F.lit("scrape:"), "url").alias("source")))
                  .unionByName(bodies.select(F.concat(F.lit("api:"), "endpoint").alias("source")))
                  .unionByName(feed_docs.select(F.concat(F.lit("rss:"), "url").alias("source")))

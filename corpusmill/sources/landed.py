@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
+from corpusmill.operators.joins import broadcast_if_small
 
 # Candidate keys, in order of preference.
 TEXT_KEYS = ["text", "sentence", "content", "review", "article", "body"]
@@ -86,18 +87,28 @@ def conform(parsed: DataFrame, roles: DataFrame, group: list[str], classes: Data
         cls = classes.select("dataset", F.col("class_id").cast("long").alias("__cid"), "class_name")
         is_int = F.col("__lv").isNotNull() & F.schema_of_variant(F.col("__lv")).isin(INTEGER_TYPES)
         out = (out.withColumn("__cid", F.when(is_int, F.variant_get(F.col("__lv"), "$", "long")))
-                  .join(F.broadcast(listed), "dataset", "left")
-                  .join(F.broadcast(cls), ["dataset", "__cid"], "left"))
+                  .join(broadcast_if_small(listed), "dataset", "left")
+                  .join(broadcast_if_small(cls), ["dataset", "__cid"], "left"))
         label = F.when(F.col("__listed") & is_int, F.col("class_name")).otherwise(label)
         out = out.withColumn("is_unknown_class", F.coalesce(F.col("__listed") & is_int & F.col("class_name").isNull(),
                                                             F.lit(False)))
     return out.withColumn("label", label).drop("__lv", "__cid", "__listed", "class_name")
 
 
+def dataset_records(records: DataFrame) -> DataFrame:
+    """Distinct records of parquet and jsonl dataset splits."""
+    return distinct_records(records.filter(F.col("file_format").isin("parquet", "jsonl")))
+
+
+def unparseable_records(records: DataFrame) -> DataFrame:
+    """Distinct dataset-split records whose payload is not a JSON object."""
+    return parse_payload(dataset_records(records)).filter(F.col("fields").isNull()).drop("fields")
+
+
 def scan_dataset_records(records: DataFrame, classes: DataFrame) -> DataFrame:
     """Corpus rows of parquet and jsonl dataset splits: record_id, dataset,
     split, text, label, source ('hf:' + dataset)."""
-    recs = parse_payload(distinct_records(records.filter(F.col("file_format").isin("parquet", "jsonl"))))
+    recs = parse_payload(dataset_records(records))
     roles = field_roles(recs, ["dataset"], TEXT_KEYS, LABEL_KEYS)
     rows = conform(recs, roles, ["dataset"], classes)
     return (rows.filter(F.col("text").isNotNull() & (F.length("text") > 0))
@@ -113,13 +124,17 @@ def largest_csv_files(records: DataFrame) -> DataFrame:
         F.min_by("file_path", F.struct(-F.col("file_bytes"), F.col("file_path"))).alias("file_path"))
 
 
+def largest_csv_records(records: DataFrame) -> DataFrame:
+    """Distinct records of each dataset's largest CSV file."""
+    csv = distinct_records(records.filter(F.col("file_format") == "csv"))
+    return csv.join(largest_csv_files(records), ["dataset", "file_path"], "left_semi")
+
+
 def scan_largest_csv(records: DataFrame) -> DataFrame:
     """Corpus rows of each dataset's largest CSV file: record_id, dataset,
     file_path, text, label, source ('kaggle:' + dataset). Class ids stay as
     their JSON text."""
-    csv = distinct_records(records.filter(F.col("file_format") == "csv"))
-    chosen = csv.join(largest_csv_files(records), ["dataset", "file_path"], "left_semi")
-    recs = parse_payload(chosen)
+    recs = parse_payload(largest_csv_records(records))
     roles = field_roles(recs, ["dataset", "file_path"], CSV_TEXT_KEYS, CSV_LABEL_KEYS)
     rows = conform(recs, roles, ["dataset", "file_path"], None)
     return (rows.filter(F.col("text").isNotNull() & (F.length("text") > 0))

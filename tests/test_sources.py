@@ -297,3 +297,17 @@ def test_payloads_must_be_json_objects(spark):
     payloads = ["{'text': 'x'}", '{"text":"ok"} trailing', '{"text":"ok"} ', "[1]", None]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
     assert [r.i for r in parse_payload(rows).where("fields is not null").collect()] == [2]
+
+
+def test_unusable_payloads_and_bodies_are_set_aside(spark):
+    from corpusmill.sources import api, landed
+    # Payloads made up for the test: a whole object, a truncated line (delivered twice), an array, none, a CSV line.
+    records = spark.createDataFrame(
+        [(1, "jsonl", '{"text": "x"}'), (2, "jsonl", '{"text": "x'), (2, "jsonl", '{"text": "x'),
+         (3, "parquet", "[1]"), (4, "jsonl", None), (5, "csv", "{")],
+        "record_id long, file_format string, payload string")
+    assert sorted(r.record_id for r in landed.unparseable_records(records).collect()) == [2, 3, 4]
+    bodies = spark.createDataFrame([(1, "e", "[]"), (2, "e", '{"data": "oops"}'), (3, "e", "<html>"), (4, "e", None)],
+                                   "body_id long, endpoint string, body string")
+    assert {(r.body_id, r.status) for r in api.failed_bodies(bodies).collect()} == {
+        (2, "no_list"), (3, "unparseable"), (4, "unparseable")}
