@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what the one before it kept and returns the same columns;
-the last returns the packed pieces. ``run`` writes every stage to the shared
+the last returns the packed pieces with their token ids, which
+``packing.sequences`` joins into one row per sequence. ``run`` writes every stage to the shared
 folder before the next one starts, so a lost executor never costs more than
 the stage it worked on.
 """

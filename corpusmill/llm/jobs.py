@@ -109,12 +109,19 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document piece in training sequences."""
-    return pack_documents(read(spark, root, "documents"), os.environ["TOKENIZER_DIR"])
+    return pack_documents(read(spark, root, "documents"), os.environ["TOKENIZER_DIR"], keep_ids=False)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Pieces of ``docs`` packed into sequences of ``MAX_TOKENS``. The other
-    two capacities stand at what so many tokens can need at most."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str, keep_ids: bool = True) -> DataFrame:
+    """Pieces of ``docs`` packed into sequences of ``MAX_TOKENS``, with their
+    token ids unless ``keep_ids`` is off. The other two capacities stand at
+    what so many tokens can need at most."""
     pieces = packing.tokenize(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json"), MAX_TOKENS, END_ID,
-                              keep_ids=False)
-    return packing.pack(pieces, MAX_TOKENS, MAX_TOKENS, MAX_TOKENS ** 2)
+                              keep_ids=keep_ids)
+    capacities = MAX_TOKENS, MAX_TOKENS, MAX_TOKENS ** 2
+    if not keep_ids:
+        return packing.pack(pieces, *capacities)
+    # A packing group is held in memory whole, so the ids stay out of it.
+    pieces = stage_table(pieces.withColumn("piece_row", F.monotonically_increasing_id()), "token_ids")
+    packed = packing.pack(pieces.drop("ids"), *capacities)
+    return packed.join(pieces.select("piece_row", "ids"), "piece_row").drop("piece_row")
