@@ -18,9 +18,14 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-# Unnamed tokens: long runs that mix letters and digits.
+# Unnamed tokens: long runs that mix letters and digits and look random.
 OPAQUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}"
 OPAQUE_DISTINCT = 10
+# Parts between hyphens and underscores that random tokens are not made of:
+# UUIDs, plain words and numbers.
+ORDINARY = (r"(?<![A-Za-z0-9])(?:[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[A-Za-z][a-z]*|[A-Z]+|[0-9]+)"
+            r"(?![A-Za-z0-9])")
+SWITCH = "[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"
 KINDS = [*PATTERNS, "opaque"]
 MAX_OWNERS = 3
 SPAN = "struct<start:int,kind:int,end:int,hash:string>"
@@ -49,13 +54,34 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def _looks_random(token: Column) -> Column:
+    """Whether a token is unlikely to be a slug, a name or a UUID.
+
+    What is left of it without ordinary parts must switch often between
+    digits, small and capital letters, or the whole token must hardly repeat
+    a character. One switch a part is normal, as in names with a number.
+    """
+    def size(value: Column) -> Column:
+        return F.length(F.translate(value, "-_", ""))
+
+    rest = F.regexp_replace(token, ORDINARY, "")
+    switches = F.size(F.regexp_extract_all(rest, F.lit(SWITCH), F.lit(0)))
+    parts = F.size(F.regexp_extract_all(rest, F.lit("[A-Za-z0-9]+"), F.lit(0)))
+    different = F.size(F.array_distinct(F.split(F.translate(token, "-_", ""), "")))
+    return (parts > 0) & (((switches - parts >= 3) & (switches * 5 >= size(rest)))
+                          | (different * 10 >= size(token) * 9))
+
+
 def _candidates(text: Column) -> Column:
-    """Spans of every kind; unnamed tokens only where they overlap no named
-    span and have a fair number of different characters."""
+    """Spans of every kind; unnamed tokens only where they have a fair number
+    of different characters and look random."""
     base = F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()])
-    opaque = F.filter(_spans(text, "opaque", OPAQUE, 0, 20), lambda s: (
-        F.size(F.array_distinct(F.split(F.substring(text, s["start"] + 1, s["end"] - s["start"]), "")))
-        >= OPAQUE_DISTINCT))
+
+    def secret(s: Column) -> Column:
+        token = F.substring(text, s["start"] + 1, s["end"] - s["start"])
+        return (F.size(F.array_distinct(F.split(token, ""))) >= OPAQUE_DISTINCT) & _looks_random(token)
+
+    opaque = F.filter(_spans(text, "opaque", OPAQUE, 0, 20), secret)
     return F.struct(base.alias("base"), opaque.alias("opaque"))
 
 
