@@ -26,11 +26,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of every near-duplicate group, and documents
-    without an id."""
-    groups = simhash.near_duplicate_groups(docs, "doc_id", jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    surplus = stage_table(groups.where("component_id <> doc_id").select("doc_id").distinct(), "surplus_copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every near-duplicate group, that of the smallest id,
+    and all rows without an id. Ids may repeat, with equal or other texts."""
+    rows = stage_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_rows")
+    named = rows.where(F.col("doc_id").isNotNull())
+    groups = simhash.near_duplicate_groups(named, "row_number", jobs.SHINGLE_WORDS, jobs.MAX_BITS)
+    first = F.min(F.struct("doc_id", "fingerprint", "row_number"))
+    kept = stage_table(named.select("doc_id", "row_number").join(groups, "row_number").groupBy("component_id")
+                       .agg(first.alias("first")).select("first.row_number"), "kept_rows")
+    return (named.join(kept, "row_number", "left_semi").unionByName(rows.where(F.col("doc_id").isNull()))
+            .select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

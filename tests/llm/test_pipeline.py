@@ -22,3 +22,11 @@ def test_packing_stage_returns_trainable_sequences(spark):
     sequences = packing.sequences(packed).collect()
     assert sum(len(s.ids) for s in sequences) == sum(map(len, whole.values()))
     assert max(len(s.ids) for s in sequences) <= 4096
+
+
+def test_one_row_stays_of_every_group_when_ids_repeat(spark):
+    one, two, three = (" ".join(f"{word}{n}" for n in range(200)) for word in ("red", "green", "blue"))
+    rows = [(5, one), (5, one), (5, one), (7, one), (7, two), (7, three), (9, three), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(5, one), (7, two), (7, three), (None, one), (None, one)], key=str)
