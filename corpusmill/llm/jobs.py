@@ -37,8 +37,9 @@ def archived_captures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials of every document, with counts per kind. A document is its
-    own repository; its source owns it."""
+    """Credentials of every document, with counts per kind and, in the order
+    of ``spans``, how many owners and repositories hold each. A document is
+    its own repository; its source owns it."""
     found = secrets.find_secrets(read(spark, root, "documents"), "doc_id", F.col("source"), F.col("doc_id"))
     base = F.filter("spans", lambda s: s["kind"] < len(secrets.PATTERNS))
     counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long")
@@ -46,7 +47,10 @@ def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[c.alias(n) for n, c in counts.items()],
                         F.size(F.filter("spans", lambda s: s["copied"])).cast("long").alias("n_copied"),
                         F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
-                        secrets.span_list(F.col("spans")).alias("spans"))
+                        secrets.span_list(F.col("spans")).alias("spans"),
+                        F.array_join(F.col("spans.owners").cast("array<string>"), ",").alias("span_owners"),
+                        F.array_join(F.col("spans.repositories").cast("array<string>"), ",")
+                        .alias("span_repositories"))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
