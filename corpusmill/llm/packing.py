@@ -23,6 +23,8 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 UNUSUAL = re.compile(rf"[^\t\n\r\x20-\x26\x28-\x7e{LETTERS}]|<\|")
 PIECE = re.compile(rf"[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+")
 CACHE_SIZE = 1_000_000
+# Token ids leave a Python worker in frames of about this size.
+FRAME_BYTES = 1 << 20
 
 
 class WordTokenizer:
@@ -98,18 +100,23 @@ def tokenize(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int,
     end = np.array([end_id], "<u4").tobytes()
     kind = dict(docs.dtypes)[id_col]
     fields = f"`{id_col}` {kind}, piece int, start long, length long, ids_crc32 long"
+    columns = [id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = word_tokenizer(tokenizer_file).encode
         for frame in frames:
-            rows = []
+            rows, held = [], 0
             for key, text in zip(frame.iloc[:, 0], frame.iloc[:, 1]):
+                if keep_ids and held >= FRAME_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
                 ids = encode(text or "") + end
+                held += len(ids)
                 for n, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                     part = ids[at:at + 4 * max_tokens]
                     rows.append((key, n, at // 4, len(part) // 4, zlib.crc32(part),
                                  *([np.frombuffer(part, "<u4").astype("int32")] if keep_ids else [])))
-            yield pd.DataFrame(rows, columns=[id_col, "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids)
+            yield pd.DataFrame(rows, columns=columns)
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInPandas(run, fields + ", ids array<int>" * keep_ids)
 
