@@ -28,14 +28,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate group, that of the smallest id,
     and all rows without an id. Ids may repeat, with equal or other texts."""
-    rows = stage_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_rows")
-    named = rows.where(F.col("doc_id").isNotNull())
-    groups = simhash.near_duplicate_groups(named, "row_number", jobs.SHINGLE_WORDS, jobs.MAX_BITS)
-    first = F.min(F.struct("doc_id", "fingerprint", "row_number"))
-    kept = stage_table(named.select("doc_id", "row_number").join(groups, "row_number").groupBy("component_id")
-                       .agg(first.alias("first")).select("first.row_number"), "kept_rows")
-    return (named.join(kept, "row_number", "left_semi").unionByName(rows.where(F.col("doc_id").isNull()))
-            .select(*docs.columns))
+    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = simhash.near_duplicate_groups(keyed, "row_key", jobs.SHINGLE_WORDS, jobs.MAX_BITS)
+    ids = keyed.where(F.col("row_key").isNotNull()).groupBy("row_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    members = stage_table(ids.join(groups.distinct(), "row_key"), "group_members")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint", "row_key")).alias("first"))
+    # Only the surplus and the repeated rows are listed: texts need no shuffle while these are few.
+    surplus = stage_table(members.join(first, "component_id").where(F.col("row_key") != F.col("first.row_key"))
+                          .select("row_key"), "surplus_copies")
+    repeated = stage_table(members.where(F.col("copies") > 1).select("row_key"), "repeated_rows")
+    kept = keyed.join(surplus, "row_key", "left_anti")
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "row_key", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
