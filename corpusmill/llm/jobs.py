@@ -8,14 +8,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm import (decontaminate, langid, neighbours, packing, quality, secrets, simhash, toxicity, urls,
-                            warc)
+from corpusmill.llm import (decontaminate, langid, neighbours, packing, quality, secrets, simhash, token_files,
+                            toxicity, urls, warc)
 from corpusmill.llm.tables import read
 from corpusmill.session import scratch_dir, stage_table
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 MAX_TOKENS = 4096
 END_ID = 1
+TEXT_END_ID = 0
 NEIGHBOURS = 10
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -129,3 +130,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, keep_ids: bool = True) -
     pieces = stage_table(pieces.withColumn("piece_row", F.monotonically_increasing_id()), "token_ids")
     packed = packing.pack(pieces.drop("ids"), *capacities)
     return packed.join(pieces.select("piece_row", "ids"), "piece_row").drop("piece_row")
+
+
+def token_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files, read the files back and tell where
+    each document's ids lie."""
+    path = scratch_dir(spark, "token_files")
+    token_files.write_token_files(read(spark, root, "documents"), path,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), TEXT_END_ID)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
