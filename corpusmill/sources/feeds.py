@@ -22,39 +22,38 @@ from corpusmill.session import ship_package
 CATEGORY_LABELS = {"Praise": "pos", "Complaint": "neg"}
 
 
-def _local(tag: str) -> str:
-    return tag.rsplit("}", 1)[-1] if isinstance(tag, str) else ""
+ATOM = "{http://www.w3.org/2005/Atom}"
+RSS_1 = "{http://purl.org/rss/1.0/}"
+# Element names of an entry with those of its summary, by the namespace feeds use: RSS 2.0 has none.
+ENTRIES = {"item": ("", "description"), f"{RSS_1}item": (RSS_1, "description"), f"{ATOM}entry": (ATOM, "summary"),
+           "entry": ("", "summary")}
 
 
-def _child(elem, name):
-    for c in elem:
-        if _local(c.tag) == name:
-            return c
-    return None
+def _text(elem: ET.Element | None) -> str | None:
+    return None if elem is None else "".join(elem.itertext())
 
 
 def feed_entries(xml: str) -> list[tuple[str | None, str | None, str | None]]:
-    """(summary, title, first category) of every entry; [] when not well-formed."""
+    """(summary, title, first category) of every entry; [] when not well-formed.
+
+    An entry's parts are children in its own namespace: elements of extensions
+    such as ``media:title`` are other things, whatever their local name.
+    """
     try:
         root = ET.fromstring(xml)
     except ET.ParseError:
         return []
     out = []
     for elem in root.iter():
-        kind = _local(elem.tag)
-        if kind not in ("item", "entry"):
+        if elem.tag not in ENTRIES:
             continue
-        summary = _child(elem, "description" if kind == "item" else "summary")
-        title = _child(elem, "title")
-        cat = _child(elem, "category")
-        if cat is None:
-            category = None
-        elif kind == "item":
-            category = "".join(cat.itertext())
+        space, summary = ENTRIES[elem.tag]
+        category = elem.find(f"{space}category")
+        if summary == "summary":
+            category = None if category is None else category.get("term")
         else:
-            category = cat.get("term")
-        out.append(("".join(summary.itertext()) if summary is not None else None,
-                    "".join(title.itertext()) if title is not None else None, category))
+            category = _text(category)
+        out.append((_text(elem.find(space + summary)), _text(elem.find(f"{space}title")), category))
     return out
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
+from corpusmill.functions.json_source import json_object, source_text
 from corpusmill.operators.joins import broadcast_if_small
+from corpusmill.session import ship_package
 
 # Candidate keys, in order of preference.
 TEXT_KEYS = ["text", "sentence", "content", "review", "article", "body"]
@@ -27,9 +29,8 @@ INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 def parse_payload(records: DataFrame) -> DataFrame:
     """Add ``fields`` (ordered map<string, variant>, null when the payload is
-    not a JSON object)."""
-    strict = F.from_json("payload", "map<string,variant>", {"allowSingleQuotes": "false"})
-    return records.withColumn("fields", F.when(F.col("payload").rlike(r"\}\s*\z"), strict))
+    anything but one JSON object)."""
+    return records.withColumn("fields", json_object(F.col("payload")))
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -55,14 +56,6 @@ def field_roles(parsed: DataFrame, group: list[str], text_keys: list[str], label
                        _first_present(F.col("keys"), label_keys).alias("label_field"))
 
 
-def variant_text(v: Column) -> Column:
-    """A JSON string as is, another non-null value as its JSON text, JSON
-    null or a missing value as null."""
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-             .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-             .otherwise(F.to_json(v)))
-
-
 def first_string_value(fields: Column) -> Column:
     """Value of the record's first key that holds a JSON string."""
     strings = F.filter(F.map_entries(fields), lambda e: F.schema_of_variant(e["value"]) == "STRING")
@@ -76,12 +69,13 @@ def conform(parsed: DataFrame, roles: DataFrame, group: list[str], classes: Data
     listed dataset becomes that class's name (null when the id is not
     listed). Adds ``text`` (stripped; may be null or empty) and ``label``.
     """
+    ship_package(parsed.sparkSession)
     j = parsed.filter(F.col("fields").isNotNull()).join(roles, group, "left")
     text_v = F.try_element_at(F.col("fields"), F.col("text_field"))
     label_v = F.try_element_at(F.col("fields"), F.col("label_field"))
-    text = F.when(F.col("text_field").isNotNull(), variant_text(text_v)).otherwise(first_string_value(F.col("fields")))
+    text = F.when(F.col("text_field").isNotNull(), source_text(F.col("payload"), F.col("text_field"), text_v)).otherwise(first_string_value(F.col("fields")))
     out = j.withColumn("text", tx.strip_ws(text)).withColumn("__lv", label_v)
-    label = variant_text(F.col("__lv"))
+    label = source_text(F.col("payload"), F.col("label_field"), F.col("__lv"))
     if classes is not None:
         listed = classes.select("dataset").distinct().withColumn("__listed", F.lit(True))
         cls = classes.select("dataset", F.col("class_id").cast("long").alias("__cid"), "class_name")

@@ -311,3 +311,30 @@ def test_unusable_payloads_and_bodies_are_set_aside(spark):
                                    "body_id long, endpoint string, body string")
     assert {(r.body_id, r.status) for r in api.failed_bodies(bodies).collect()} == {
         (2, "no_list"), (3, "unparseable"), (4, "unparseable")}
+
+
+def test_values_keep_their_own_json_text(spark):
+    from corpusmill.sources import api, landed
+    payloads = ['{"text":{"b":1,"a":2},"label":1.50}', '{"text":"ok"} {"a":1}', '{"text":"ok"} x}', '{"text":"ok"}],[{"a":2}',
+                '{"text":[1.50, "\\u00e9"],"label":null}', '{"text":"first","text":"last","label":true}', '{"text":7,"label":1E2}']
+    records = spark.createDataFrame(
+        [(i, "d", "train", "f", "jsonl", 1, i, p) for i, p in enumerate(payloads)],
+        "record_id long, dataset string, split string, file_path string, file_format string, file_bytes long, row_no long, payload string")
+    classes = spark.createDataFrame([], "dataset string, class_id int, class_name string")
+    got = {r.record_id: (r.text, r.label) for r in landed.scan_dataset_records(records, classes).collect()}
+    assert got == {0: ('{"b":1,"a":2}', "1.50"), 4: ('[1.50, "\\u00e9"]', None), 5: ("first", "true"), 6: ("7", "1E2")}
+    assert sorted(r.record_id for r in landed.unparseable_records(records).collect()) == [1, 2, 3]
+
+    bodies = spark.createDataFrame([(1, "e", '{"items":[], "data": [{"text":{"b":1,"a":2},"label":1.50},{"text":"x"}]}'),
+                                    (2, "e", '[{"text":"a","label":"b"}]')], "body_id long, endpoint string, body string")
+    got = {(r.body_id, r.position): (r.text, r.label) for r in api.extract_api_records(bodies).collect()}
+    assert got == {(1, 0): ('{"b":1,"a":2}', "1.50"), (1, 1): ("x", None), (2, 0): ("a", "b")}
+
+
+def test_feed_extensions_are_not_parts_of_an_entry():
+    rss = ('<rss xmlns:media="http://search.yahoo.com/mrss/"><channel><item><media:title>m</media:title>'
+           "<media:description>md</media:description><media:category>mc</media:category><title>t</title>"
+           "<description>d</description><category>c</category></item></channel></rss>")
+    atom = ('<feed xmlns="http://www.w3.org/2005/Atom" xmlns:m="http://search.yahoo.com/mrss/"><entry><m:title>m</m:title>'
+            '<m:summary>ms</m:summary><title>t</title><category term="c"/></entry></feed>')
+    assert feed_entries(rss) == [("d", "t", "c")] and feed_entries(atom) == [(None, "t", "c")]
