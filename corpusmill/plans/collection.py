@@ -47,6 +47,15 @@ def extract_page_paragraphs(spark: SparkSession, root: str) -> DataFrame:
     return html_paragraphs.extract_page_paragraphs(read_table(spark, root, "web_pages"))
 
 
+def scrape_by_selector(spark: SparkSession, root: str) -> DataFrame:
+    """Texts of the page elements that a list of specs asks for. Specs with an
+    unusable selector are reported in a table of their own."""
+    specs = read_table(spark, root, "scrape_specs")
+    html_paragraphs.rejected_specs(specs).write.parquet(
+        os.path.join(scratch_dir(spark, "scrape_by_selector"), "rejected_specs"))
+    return html_paragraphs.scrape_by_selector(read_table(spark, root, "web_pages"), specs)
+
+
 def extract_api_records(spark: SparkSession, root: str) -> DataFrame:
     """Corpus rows of the records in stored API response bodies. Bodies that
     fail to parse or hold no list are reported in a table of their own."""

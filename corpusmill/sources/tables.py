@@ -47,6 +47,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("html", T.StringType()),
         T.StructField("fetched_at", T.TimestampType()),
     ]),
+    "scrape_specs": T.StructType([
+        T.StructField("spec_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("selector", T.StringType()),
+        T.StructField("label", T.StringType()),
+    ]),
     "api_bodies": T.StructType([
         T.StructField("body_id", T.LongType()),
         T.StructField("endpoint", T.StringType()),
@@ -71,6 +77,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("raw", T.StringType()),
         T.StructField("received_at", T.TimestampType()),
     ]),
+    "annotator_replay": T.StructType([
+        T.StructField("row_id", T.LongType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("confidence", T.DoubleType()),
+        T.StructField("refusals", T.IntegerType()),
+    ]),
     "review_exports": T.StructType([
         T.StructField("export_seq", T.LongType()),
         T.StructField("id", T.LongType()),
