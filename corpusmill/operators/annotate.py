@@ -8,8 +8,10 @@ is_disputed boolean`` to the corpus. Replies are parsed once per
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -19,7 +21,7 @@ from corpusmill.functions import text as tx
 from corpusmill.functions.replies import parse_reply
 from corpusmill.operators.profile import equal_width_histogram
 from corpusmill.operators.ranking import global_rank
-from corpusmill.session import ship_package
+from corpusmill.session import ship_package, stage_table
 
 TAXONOMY = ["pos", "neg", "neutral"]
 DISPUTE_THRESHOLD = 0.7
@@ -263,91 +265,89 @@ def label_unlabeled_only(corpus: DataFrame, parsed: DataFrame, label_map: dict[s
 
 
 Annotator = Callable[[str], str | None]
+# From requests (batch_no, body) and the number of the attempt to replies (batch_id, raw).
+Sender = Callable[[DataFrame, int], DataFrame]
 
 
-def call_annotator(batches: DataFrame, make_annotator: Callable[[], Annotator], attempts: int = 3,
-                   backoff_seconds: float = 1.0) -> DataFrame:
-    """Send each batch body to an annotator and record every attempt.
+def call_annotator(batches: DataFrame, make_annotator: Callable[[], Annotator], concurrency: int = 1) -> DataFrame:
+    """Send each batch body to an annotator once: batch_id, raw (null where the
+    call raised or returned nothing).
 
-    ``make_annotator`` runs once per task and returns a function from prompt
-    body to raw reply. A call that raises or returns nothing is retried with
-    exponential backoff, up to ``attempts`` calls. Output: batch_id, attempt,
-    raw (null for a failed call). Storing the replies before parsing them
-    means a re-executed task does not change results already parsed.
+    ``make_annotator`` runs once per task and returns a function from request
+    text to raw reply. A task has up to ``concurrency`` calls under way at a
+    time, so the function must then be safe to call from several threads.
     """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         annotate = make_annotator()
-        for pdf in frames:
-            out = []
-            for batch_no, body in zip(pdf["batch_no"], pdf["body"]):
-                for attempt in range(1, attempts + 1):
-                    try:
-                        raw = annotate(body)
-                    except Exception:
-                        raw = None
-                    out.append((int(batch_no), attempt, raw))
-                    if raw is not None:
-                        break
-                    if attempt < attempts:
-                        time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            if out:
-                yield pd.DataFrame(out, columns=["batch_id", "attempt", "raw"]).astype(
-                    {"batch_id": "int64", "attempt": "int32"})
+
+        def ask(body: str) -> str | None:
+            try:
+                return annotate(body)
+            except Exception:
+                return None
+
+        with ThreadPoolExecutor(concurrency) as pool:
+            for pdf in frames:
+                yield pd.DataFrame({"batch_id": pdf["batch_no"], "raw": pd.Series(list(pool.map(ask, pdf["body"])), dtype=object)})
     ship_package(batches.sparkSession)
-    return batches.select("batch_no", "body").mapInPandas(run, "batch_id long, attempt int, raw string")
+    return batches.select("batch_no", "body").mapInPandas(run, "batch_id long, raw string")
+
 
+REQUEST = """{body}
 
-PROMPT_TEMPLATE = (
-    "Label each numbered text for {task}.\n"
-    "Allowed labels: {labels}.\n"
-    "{new_labels}\n"
-    "Answer with one JSON array in the same order as the texts; each element is "
-    '{{"label": "<label>", "confidence": <number from 0 to 1>}}.\n\n'
-    "Texts:\n{body}\n"
-)
+Task: {task}. Reply with JSON only, an array that holds one object for every numbered line above, in their order:
+[{{"label": LABEL, "confidence": NUMBER}}, ...]
+LABEL: one of {labels}{others}
+NUMBER: 0 for a mere guess up to 1 for no doubt
+"""
 
 
 def prompt_for(body: str, labels: list[str], task: str = "text classification",
                allow_new_labels: bool = False) -> str:
-    """The full request text for one batch body."""
-    note = ("A new label may be proposed in upper case if none fits." if allow_new_labels
-            else "Use only the allowed labels.")
-    return PROMPT_TEMPLATE.format(task=task, labels=", ".join(labels), new_labels=note, body=body)
-
-
-def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_path: str,
-               labels: list[str] | None = None, task: str = "text classification",
-               batch_size: int = BATCH_SIZE, threshold: float = DISPUTE_THRESHOLD, attempts: int = 3,
-               backoff_seconds: float = 1.0) -> DataFrame:
-    """Label every non-blank corpus row through an automatic annotator.
-
-    Batches of ``batch_size`` consecutive rows are sent as one prompt each
-    (``make_annotator()`` returns the function that answers a prompt, built
-    once per task). Batches without a usable reply, be it a failed call or one
-    that cannot be parsed, are sent again, up to ``attempts`` times. Each
-    round's raw replies are written to ``raw_path`` before parsing, so a task
-    retried by Spark cannot change labels already derived. Returns row_id, auto_label,
-    confidence, is_disputed and status per requested row.
+    """The request text for one batch body: the texts, then the reply format
+    that ``functions.replies`` reads."""
+    return REQUEST.format(body=body, task=task, labels=json.dumps(labels, ensure_ascii=False),
+                          others=", or a short name for a class that is missing there" if allow_new_labels else "")
+
+
+def label_batches(corpus: DataFrame, send: Sender, raw_path: str, labels: list[str] | None = None,
+                  task: str = "text classification", batch_size: int = BATCH_SIZE, threshold: float = DISPUTE_THRESHOLD,
+                  attempts: int = 3, backoff_seconds: float = 1.0, allow_new_labels: bool = False) -> DataFrame:
+    """Label every non-blank corpus row by sending batches of ``batch_size``
+    consecutive rows with ``send``.
+
+    Batches without a usable reply, be it a failed call or one that cannot be
+    parsed, are sent again, up to ``attempts`` times. Each attempt's raw
+    replies are written to ``raw_path`` before parsing, so a task retried by
+    Spark cannot change labels already derived. Labels outside the taxonomy
+    become its first one unless ``allow_new_labels`` is set. Returns row_id, batch_id, calls
+    (made for the row's batch), auto_label, confidence, is_disputed and status.
     """
     spark = corpus.sparkSession
     labels = labels or TAXONOMY
     batches = build_batches(corpus, batch_size)
-    template = prompt_for("\u0000", labels, task)
-    head, tail = template.split("\u0000")
-    prompts = batches.select("batch_no", F.concat(F.lit(head), F.col("body"), F.lit(tail)).alias("body"))
+    head, tail = prompt_for("\u0000", labels, task, allow_new_labels).split("\u0000")
+    prompts = stage_table(batches.select("batch_no", F.concat(F.lit(head), F.col("body"), F.lit(tail)).alias("body")),
+                          "label_requests")
     requests = batch_members(corpus, batch_size)
     waiting = prompts
     for turn in range(1, attempts + 1):
-        (call_annotator(waiting, make_annotator, 1).withColumn("attempt", F.lit(turn))
-         .write.parquet(f"{raw_path}/turn={turn}"))
+        send(waiting, turn).select("batch_id", F.lit(turn).alias("attempt"), "raw").write.parquet(f"{raw_path}/turn={turn}")
         replies = spark.read.parquet(raw_path)
         answered = usable_replies(requests, replies, labels[0]).select(F.col("batch_id").alias("batch_no"))
         waiting = prompts.join(answered, "batch_no", "left_anti")
         if turn == attempts or waiting.isEmpty():
             break
         time.sleep(backoff_seconds * 2 ** (turn - 1))
-    parsed = parse_label_responses(requests, replies, labels, threshold)
-    return parsed.select("row_id", "auto_label", "confidence", "is_disputed", "status")
+    parsed = parse_label_responses(requests, replies, labels, threshold, allow_new_labels)
+    calls = replies.groupBy("batch_id").agg(F.max("attempt").alias("calls"))
+    return parsed.join(calls, "batch_id").select("row_id", "batch_id", "calls", "auto_label", "confidence", "is_disputed", "status")
+
+
+def auto_label(corpus: DataFrame, make_annotator: Callable[[], Annotator], raw_path: str, concurrency: int = 1,
+               **options) -> DataFrame:
+    """``label_batches`` through an annotator function, see ``call_annotator``."""
+    return label_batches(corpus, lambda requests, _: call_annotator(requests, make_annotator, concurrency), raw_path, **options)
 
 
 def new_label_proposals(labeled: DataFrame, labels: list[str] | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.operators import annotate as ops
-from corpusmill.plans.documents import write_json_arrays
+from corpusmill.plans.documents import write_json_document
 from corpusmill.session import scratch_dir, stage_table
 from corpusmill.sources.tables import read_table
 
@@ -44,10 +44,10 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_review_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Review tasks for rows with confidence below 0.7, written as JSON arrays
-    for the review tool."""
+    """Review tasks for rows with confidence below 0.7, written as one JSON
+    document for the review tool."""
     tasks = stage_table(ops.review_tasks(_parsed(spark, root), read_table(spark, root, "corpus")), "review_tasks")
-    write_json_arrays(tasks, f"{scratch_dir(spark, 'review_queue')}/tasks")
+    write_json_document(tasks, f"{scratch_dir(spark, 'review_queue')}/tasks.json")
     return tasks
 
 
@@ -85,12 +85,12 @@ def run_annotation_round(spark: SparkSession, corpus: DataFrame, requests: DataF
 
     raw_replies/  the replies exactly as received (before any parsing),
     failed_batches/  batches without a usable reply,
-    review_tasks/  the review queue (JSON lines, one task per line),
+    review_tasks.json  the review queue, one JSON array,
     annotation_summary/  the summary before review corrections,
     labeled/  the annotated corpus after merging review choices.
 
-    Every table is overwritten, so a rerun with the same inputs gives the
-    same tables. Returns the labeled table read back.
+    ``out_dir`` must not hold these tables yet; a rerun with the same inputs in
+    another folder gives the same tables. Returns the labeled table read back.
     """
     raw_path = os.path.join(out_dir, "raw_replies")
     responses.write.parquet(raw_path)
@@ -101,7 +101,7 @@ def run_annotation_round(spark: SparkSession, corpus: DataFrame, requests: DataF
     parsed = spark.read.parquet(parsed_path)
     parsed.filter("status = 'failed'").select("batch_id").distinct() \
         .write.parquet(os.path.join(out_dir, "failed_batches"))
-    ops.review_tasks(parsed, corpus, threshold).write.json(os.path.join(out_dir, "review_tasks"))
+    write_json_document(ops.review_tasks(parsed, corpus, threshold), os.path.join(out_dir, "review_tasks.json"))
     ops.annotation_summary(parsed, threshold).write.parquet(
         os.path.join(out_dir, "annotation_summary"))
     annotated = ops.annotated_corpus(corpus, parsed)

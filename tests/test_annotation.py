@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import threading
+import time
 
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.replies import parse_reply
 from corpusmill.operators import annotate as ops
 from corpusmill.plans import annotation
-from corpusmill.plans.documents import write_json_arrays
+from corpusmill.plans.documents import write_json_document
 from corpusmill.sources.tables import read_table
 
 TAX = {"pos": "pos", "neg": "neg", "neutral": "neutral"}
@@ -128,10 +130,39 @@ def test_unusable_replies_are_asked_for_again(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/raw").count() == 2
 
 
-def test_review_queue_is_written_as_json_arrays(spark, tmp_path):
-    write_json_arrays(spark.range(7).repartition(3), f"{tmp_path}/a")
-    parts = [json.loads(p.read_text()) for p in tmp_path.glob("a/part-*")]
-    assert len(parts) == 3 and sorted(r["id"] for p in parts for r in p) == list(range(7))
+def test_review_queue_is_one_json_document(spark, tmp_path):
+    write_json_document(spark.range(7).repartition(9), f"{tmp_path}/a.json")
+    assert sorted(r["id"] for r in json.loads((tmp_path / "a.json").read_text())) == list(range(7))
+    write_json_document(spark.range(0), f"{tmp_path}/b.json")
+    assert json.loads((tmp_path / "b.json").read_text()) == []
+
+
+def test_calls_run_side_by_side_up_to_a_limit(spark, tmp_path):
+    # A made-up annotator that takes its time and notes how many calls are under way.
+    def annotator():
+        lock, busy = threading.Lock(), []
+
+        def answer(prompt):
+            with lock:
+                busy.append(1)
+                now = len(busy)
+            time.sleep(0.2)
+            with lock:
+                busy.pop()
+            return json.dumps([{"label": f"NEW {now}", "confidence": 0.9}])
+        return answer
+
+    corpus = spark.createDataFrame([(i, f"text {i}") for i in range(12)], "row_id long, text string")
+    batches = ops.build_batches(corpus, 1).coalesce(1)
+    seconds = {}
+    for n in (1, 4):
+        start = time.time()
+        replies = ops.call_annotator(batches, annotator, n).collect()
+        seconds[n] = time.time() - start
+        assert len(replies) == 12 and max(int(json.loads(r.raw)[0]["label"][4:]) for r in replies) == n
+    assert seconds[4] < seconds[1] - 1
+    got = ops.auto_label(corpus, annotator, f"{tmp_path}/raw", 2, batch_size=1, allow_new_labels=True).collect()
+    assert len(got) == 12 and all(r.auto_label.startswith("NEW") and r.status == "ok" and r.calls == 1 for r in got)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
