@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,13 +84,50 @@ def test_bundle_round_trip_and_quality(spark, labeled):
     assert all(abs(sum(r.probability) - 1) < 1e-9 for r in pred.collect())
 
 
-def test_naive_bayes_is_deterministic(spark, labeled):
-    two = labeled.filter(F.col("label").isin("pos", "neg"))
-    s = splits.stratified_split(two).cache()
-    train, test = s.filter("split = 'train'"), s.filter("split = 'test'")
-    a = models.train_and_score(train, test, "nb", 2000).collect()
-    b = models.train_and_score(train, test, "nb", 2000).collect()
-    assert sorted((r.row_id, r.prediction) for r in a) == sorted((r.row_id, r.prediction) for r in b)
+@pytest.fixture(scope="module")
+def toy(spark):
+    """Made-up texts of three classes, one of them with a single row, and their features."""
+    rng = random.Random(2)
+    words = {"pos": "good fine great ok the a", "neg": "bad poor awful ok the a", "odd": "x1 x2"}
+    labels = ["pos"] * 25 + ["neg"] * 20 + ["odd"]
+    rows = [(i, " ".join(rng.choices(words[c].split(), k=6)), c) for i, c in enumerate(labels)]
+    train = spark.createDataFrame(rows, "row_id long, text string, label string").coalesce(1).cache()
+    features, _, _ = feat.fit_tfidf(train, 30)
+    return train, {r.row_id: (r.label, r.features.toArray()) for r in features.transform(train).collect()}
+
+
+def test_naive_bayes_matches_plain_sums(toy):
+    train, vectors = toy
+    classes = ["neg", "odd", "pos"]
+    sums = {c: sum(v for label, v in vectors.values() if label == c) + 1.0 for c in classes}
+    n = {c: sum(label == c for label, _ in vectors.values()) for c in classes}
+    for r in models.train_and_score(train, train, "nb", 30).collect():
+        logs = np.array([math.log(n[c] / len(vectors)) + vectors[r.row_id][1] @ np.log(sums[c] / sums[c].sum()) for c in classes])
+        want = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+        assert np.allclose(r.probability, want) and r.prediction == classes[int(np.argmax(want))]
+
+
+@pytest.mark.parametrize("model", ["logreg", "logreg_balanced"])
+def test_logistic_fits_are_at_the_optimum(toy, model):
+    train, vectors = toy
+    bundle, config = models.fit_bundle(train, model, 30)
+    fit, classes = bundle.stages[-2], config["classes"]
+    x = np.array([v for _, v in vectors.values()])
+    y = np.array([[label == c for c in classes] for label, _ in vectors.values()], float)
+    weight = (len(y) / (len(classes) * y.sum(axis=0)))[y.argmax(axis=1)] if model == "logreg_balanced" else np.ones(len(y))
+    coef = fit.coefficientMatrix.toArray()
+    z = np.exp(x @ coef.T + fit.interceptVector.toArray())
+    slope = (z / z.sum(axis=1, keepdims=True) - y) * weight[:, None] / len(y)
+    assert np.abs(slope.T @ x + coef / len(y)).max() < 2e-3 and np.abs(slope.sum(axis=0)).max() < 2e-3
+
+
+def test_svm_probabilities(toy):
+    train, _ = toy
+    rows = models.train_and_score(train, train, "svm", 30).collect()
+    assert len(rows) == 46 and all(abs(sum(r.probability) - 1) < 1e-9 for r in rows)
+    assert sum(r.prediction == r.label for r in rows) > 40
+    # The class of one row is missing from the fitting part of the fold that holds it, and only there.
+    assert all(0 < r.probability[1] < 1 for r in rows)
 
 
 def test_training_profile_matches_brute_force(spark, labeled):
