@@ -19,19 +19,29 @@ from corpusmill.llm.tables import read
 from corpusmill.session import stage_table
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with a mark before every column name, so that columns which an
+    operator adds never replace one of the input."""
+    return docs.toDF(*[f"in_{c}" for c in docs.columns])
+
+
+def _back(held: DataFrame, docs: DataFrame) -> DataFrame:
+    return held.select(*[F.col(f"`in_{c}`").alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are not toxic."""
     model = toxicity.train_toxicity(docs, read(spark, sf_dir, "labels"))
-    return toxicity.add_toxicity(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    return _back(toxicity.add_toxicity(_aside(docs), model, "in_text").where(~F.col("toxic")), docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every near-duplicate group, that of the smallest id,
     and all rows without an id. Ids may repeat, with equal or other texts."""
-    keyed = docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    groups = simhash.near_duplicate_groups(keyed, "row_key", jobs.SHINGLE_WORDS, jobs.MAX_BITS)
+    keyed = _aside(docs).withColumn("row_key", F.when(F.col("in_doc_id").isNotNull(), F.xxhash64("in_doc_id", "in_text")))
+    groups = simhash.near_duplicate_groups(keyed, "row_key", jobs.SHINGLE_WORDS, jobs.MAX_BITS, "in_text")
     ids = keyed.where(F.col("row_key").isNotNull()).groupBy("row_key").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+        F.min("in_doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     members = stage_table(ids.join(groups.distinct(), "row_key"), "group_members")
     first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "fingerprint", "row_key")).alias("first"))
     # Only the surplus and the repeated rows are listed: texts need no shuffle while these are few.
@@ -39,14 +49,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
                           .select("row_key"), "surplus_copies")
     repeated = stage_table(members.where(F.col("copies") > 1).select("row_key"), "repeated_rows")
     kept = keyed.join(surplus, "row_key", "left_anti")
-    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "row_key", "left_anti").unionByName(once).select(*docs.columns)
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["in_doc_id", "in_text"])
+    return _back(kept.join(repeated, "row_key", "left_anti").unionByName(once), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    found = decontaminate.add_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    found = decontaminate.add_leaks(_aside(docs), read(spark, sf_dir, "benchmark"), text_col="in_text")
+    return _back(found.where(F.size("leaks") == 0), docs)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ class Probe:
                 number = self.vocabulary.setdefault
                 self.items.append((key, np.array([number(w, len(self.vocabulary)) for w in words], np.int64)))
         self.min_tile = min_tile
-        # Items shorter than a tile are looked for as a whole.
+        # Items shorter than a tile are ordinary phrases inside a text: they count only as all of it.
         self.seeds: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for n, (_, ids) in enumerate(self.items):
             width = min(min_tile, len(ids))
@@ -133,6 +133,8 @@ class Probe:
         out = []
         for n in sorted(near):
             key, item = self.items[n]
+            if len(item) < self.min_tile and len(item) != len(ids):
+                continue
             tiles = greedy_tiles(ids, item, min(self.min_tile, len(item)))
             covered = sum(t[2] for t in tiles) / len(item)
             if covered >= min_coverage:
@@ -156,7 +158,8 @@ def add_leaks(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE, m
 
     Words are runs of letters, digits and underscores, compared in lower
     case. Null, empty and word-less texts and items match nothing; repeated
-    items count once; an item without an id is reported with a null id.
+    items count once; an item without an id is reported with a null id. An item of
+    fewer than ``min_tile`` words is found only where it is the whole text.
 
     The benchmark is searched in blocks of about ``BLOCK_BYTES``, one pass over
     the documents for each, so its size never has to fit in a task.

@@ -53,13 +53,14 @@ def test_leaks(spark):
     moved = " ".join(words[20:]) + " then " + " ".join(words[:20]).upper()
     noise = " ".join(f"n{i}" for i in range(3000))
     rows = [(1, f"{noise} {item}, {noise}"), (2, f"x {moved} y"), (3, " ".join(words[:25])), (4, noise), (5, None),
-            (6, ""), (None, item), (7, "Tiny  Item"), (1, f"{noise} {item}, {noise}"), (8, " ".join(words[::-1]))]
+            (6, ""), (None, item), (7, "Tiny  Item"), (1, f"{noise} {item}, {noise}"), (8, " ".join(words[::-1])),
+            (9, "one tiny item more")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string")
     bench = spark.createDataFrame([(70, item), (70, item), (71, None), (72, ""), (73, "tiny item"), (None, "tiny item")],
                                   "item_id long, text string")
     got = [(r.doc_id, sorted((x.item_id or -1 for x in r.leaks))) for r in decontaminate.add_leaks(docs, bench).collect()]
     assert got == [(1, [70]), (2, [70]), (3, []), (4, []), (5, []), (6, []), (None, [70]), (7, [-1, 73]), (1, [70]),
-                   (8, [])]
+                   (8, []), (9, [])]
     assert [r.leaks for r in decontaminate.add_leaks(docs, bench.limit(0)).collect()] == [[]] * len(rows)
 
 

@@ -30,3 +30,28 @@ def test_one_row_stays_of_every_group_when_ids_repeat(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(5, one), (7, two), (7, three), (None, one), (None, one)], key=str)
+
+
+def test_filters_keep_clean_documents_with_their_own_columns(spark, tmp_path):
+    # Made-up texts: toxic ones share a word that clean ones lack.
+    clean = [f"the garden number {i} has green leaves and calm water" for i in range(60)]
+    toxic = [f"the garden number {i} has vilewordx and hatefulz water" for i in range(60)]
+    item = "seven quick foxes carry nine lanterns across the frozen river before dawn breaks"
+    spark.createDataFrame([(i, int(i >= 60)) for i in range(120)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["doc_id", "text", "toxic", "severity", "leaks", "row_key", "n_chars", "source"]
+    texts = clean + toxic + [f"start {item} end", None]
+    docs = spark.createDataFrame([(i, t, "a", "b", "c", "d", 1, "s") for i, t in enumerate(texts)], names)
+    rest = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert rest.columns == names and {r.doc_id for r in rest.collect()} == {*range(60), 120, 121}
+    rest = corpus_pipeline.drop_benchmark_leaks(spark, rest, str(tmp_path))
+    assert {r.doc_id for r in rest.collect()} == {*range(60), 121}
+    assert {tuple(r)[2:] for r in corpus_pipeline.keep_one_copy(spark, rest, "").collect()} == {("a", "b", "c", "d", 1, "s")}
+
+
+def test_credentials_are_masked_in_place(spark):
+    # A made-up password.
+    docs = spark.createDataFrame([(1, "my password = hunter2hunter2 ok", "s", 0), (2, None, "s", 0)],
+                                 "doc_id long, text string, source string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.redact_credentials(spark, docs, "").collect()}
+    assert got == {1: ("my [credential] ok", 18), 2: (None, None)}
