@@ -144,3 +144,9 @@ def ascii_words(col: Column | str) -> Column:
 def vocab_tokens(col: Column | str) -> Column:
     """Lower-cased runs of two or more letters, digits or underscores."""
     return F.regexp_extract_all(F.lower(_c(col)), F.lit(r"([\p{L}\p{N}_]{2,})"), 1)
+
+
+def content_hash(col: str | Column) -> Column:
+    """256 bits that stand for a text when equal texts are grouped, so that
+    the texts themselves need no shuffle; null stays null."""
+    return F.unhex(F.sha2(col, 256))

@@ -33,11 +33,11 @@ def clean_texts(df: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, key: Column, order_col: str = "row_id") -> DataFrame:
-    """Keep, per value of ``key`` (nulls form one group), the row with the
+    """Keep, per value of the text ``key`` (nulls form one group), the row with the
     smallest ``order_col``, all columns unchanged."""
     cols = df.columns
     packed = F.struct(*[F.col(c) for c in cols])
-    return (df.groupBy(key.alias("__key"))
+    return (df.groupBy(tx.content_hash(key).alias("__key"))
               .agg(F.min_by(packed, F.col(order_col)).alias("__row"))
               .select(*[F.col("__row")[c].alias(c) for c in cols]))
 

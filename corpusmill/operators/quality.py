@@ -40,15 +40,16 @@ def text_key_counts(df: DataFrame, by: list[str] | None = None, with_punct: bool
     """Per group: ``n_texts`` non-null texts, ``n_distinct`` distinct texts,
     ``n_keys`` distinct normalised keys (and ``n_pkeys`` punctuation-free keys)."""
     by = by or []
+    key = tx.norm_key("text")
+    levels = {"text": F.col("text"), "key": key}
+    if with_punct:
+        levels["pkey"] = F.btrim(F.regexp_replace(F.regexp_replace(key, r"\p{P}", ""), " +", " "), F.lit(" "))
     texts = (df.filter(F.col("text").isNotNull())
-               .groupBy(*by, "text").agg(F.count(F.lit(1)).alias("c")))
-    keys = (texts.select(*by, "c", tx.norm_key("text").alias("key"))
-                 .groupBy(*by, "key").agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("d")))
+               .groupBy(*by, *[tx.content_hash(c).alias(n) for n, c in levels.items()]).agg(F.count(F.lit(1)).alias("c")))
+    # A text has one key, and a key one form without punctuation: each level counts the groups below it.
+    keys = texts.groupBy(*by, *[n for n in levels if n != "text"]).agg(F.sum("c").alias("c"), F.count(F.lit(1)).alias("d"))
     if with_punct:
-        pkey = F.btrim(F.regexp_replace(F.regexp_replace("key", r"\p{P}", ""), " +", " "), F.lit(" "))
-        pk = (keys.select(*by, "c", "d", pkey.alias("pkey"))
-                  .groupBy(*by, "pkey").agg(F.sum("c").alias("c"), F.sum("d").alias("d"),
-                                            F.count(F.lit(1)).alias("k")))
+        pk = keys.groupBy(*by, "pkey").agg(F.sum("c").alias("c"), F.sum("d").alias("d"), F.count(F.lit(1)).alias("k"))
         return pk.groupBy(*by).agg(F.sum("c").alias("n_texts"), F.sum("d").alias("n_distinct"),
                                    F.sum("k").alias("n_keys"), F.count(F.lit(1)).alias("n_pkeys"))
     return keys.groupBy(*by).agg(F.sum("c").alias("n_texts"), F.sum("d").alias("n_distinct"),
@@ -70,7 +71,7 @@ def missing_values(df: DataFrame) -> DataFrame:
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
     """``n_rows``, ``n_texts`` (non-null) and ``n_duplicates`` = texts - distinct texts."""
-    texts = df.groupBy("text").agg(F.count(F.lit(1)).alias("c"))
+    texts = df.groupBy(tx.content_hash("text").alias("text")).agg(F.count(F.lit(1)).alias("c"))
     return texts.agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("text").isNotNull(), F.col("c"))), F.lit(0)).cast("long").alias("n_texts"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as tx
+from corpusmill.operators import audit
 from corpusmill.operators import clean as ops
 from corpusmill.operators import quality
 from corpusmill.session import scratch_dir
@@ -104,6 +105,16 @@ def clean_aggressive(spark: SparkSession, root: str) -> DataFrame:
     return cleaned_corpus(spark, _corpus(spark, root), "aggressive")
 
 
+def cleaning_trace(spark: SparkSession, root: str) -> DataFrame:
+    """What aggressive cleaning does to every corpus row, and why."""
+    return audit.cleaning_trace(_corpus(spark, root))
+
+
+def conflicting_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Texts that carry contradictory labels in different rows."""
+    return audit.conflicting_labels(_corpus(spark, root))
+
+
 def length_histogram_cleaned(spark: SparkSession, root: str) -> DataFrame:
     """Raw and aggressively cleaned text lengths in shared bins."""
     from corpusmill.operators.profile import raw_and_cleaned_lengths

@@ -4,10 +4,14 @@ candidate cap and class-balanced sample of the collected corpus."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corpusmill.functions.text import content_hash
 from corpusmill.operators.joins import join_dimension
+from corpusmill.session import stage_table
 from corpusmill.sources import api, feeds, html_paragraphs, landed
 
 CANDIDATE_COLUMNS = ["text", "label", "source", "rank", "origin_id", "position"]
@@ -34,7 +38,41 @@ def merge_first(candidates: DataFrame) -> DataFrame:
     """One row per exact text: the one with the smallest (rank, origin_id, position)."""
     order = F.struct("rank", "origin_id", "position")
     row = F.struct(*[F.col(c) for c in CANDIDATE_COLUMNS])
-    return (candidates.groupBy("text").agg(F.min_by(row, order).alias("r")).select("r.*"))
+    return (candidates.groupBy(content_hash("text")).agg(F.min_by(row, order).alias("r")).select("r.*"))
+
+
+def _probe_documents(docs: DataFrame, id_col: str, items_of: Callable[[DataFrame], DataFrame], first_n: int) -> DataFrame:
+    """``source`` and ``usable`` of sources whose documents (``source``, ``id_col``
+    and what ``items_of`` parses) hold any number of items each.
+
+    Documents are parsed in rounds, the first of every source, then the next
+    two, four and so on, until ``first_n`` items or a usable one are found; the
+    others are never parsed.
+    """
+    order = Window.partitionBy("source").orderBy(id_col)
+    ranked = stage_table(docs.select("source", id_col, F.row_number().over(order).alias("turn")), "probe_order")
+    state, last = None, 0
+    while True:
+        now = ranked.where(F.col("turn").between(last + 1, 2 * last + 1))
+        if state is not None:
+            now = now.join(state.where("not done").select("source"), "source", "left_semi")
+        if now.isEmpty():
+            break
+        items = items_of(docs.join(now.select(id_col), id_col, "left_semi")).select(
+            id_col, "position", F.coalesce(F.length("text") > 0, F.lit(False)).alias("ok"))
+        found = now.join(items, id_col, "left")
+        place = F.row_number().over(Window.partitionBy("source").orderBy(id_col, "position"))
+        found = found.withColumn("n", F.when(F.col("position").isNotNull(), place))
+        if state is not None:
+            found = found.join(state.select("source", "seen"), "source")
+        before = F.lit(0) if state is None else F.col("seen")
+        new = found.groupBy("source").agg(F.max(F.coalesce(F.col("n"), F.lit(0)) + before).alias("seen"), F.coalesce(F.max(
+            F.col("ok") & (F.col("n") + before <= first_n)), F.lit(False)).alias("usable"))
+        new = new.withColumn("done", F.col("usable") | (F.col("seen") >= first_n))
+        if state is not None:
+            new = new.unionByName(state.join(now.select("source").distinct(), "source", "left_anti"))
+        state, last = stage_table(new, "probe_state"), 2 * last + 1
+    return ranked.select("source").distinct().withColumn("usable", F.lit(False)) if state is None else state.select("source", "usable")
 
 
 def probe_sources(records: DataFrame, classes: DataFrame, pages: DataFrame, bodies: DataFrame,
@@ -49,29 +87,19 @@ def probe_sources(records: DataFrame, classes: DataFrame, pages: DataFrame, bodi
         first = recs.withColumn("__n", F.row_number().over(order)).filter(F.col("__n") <= first_n)
         roles = landed.field_roles(landed.parse_payload(recs), group, *keys)
         rows = landed.conform(landed.parse_payload(first), roles, group, None)
-        return rows.select(F.concat(F.lit(prefix), "dataset").alias("source"),
-                           F.struct("file_path", "row_no", "record_id").alias("o"), kept(F.col("text")).alias("ok"))
+        return rows.select(F.concat(F.lit(prefix), "dataset").alias("source"), kept(F.col("text")).alias("ok"))
 
     ds_items = first_records(landed.dataset_records(records), "hf:", ["dataset"],
                              (landed.TEXT_KEYS, landed.LABEL_KEYS))
     csv_items = first_records(landed.largest_csv_records(records), "kaggle:", ["dataset", "file_path"],
                               (landed.CSV_TEXT_KEYS, landed.CSV_LABEL_KEYS))
-    page_items = html_paragraphs.paragraph_items(pages).select(
-        F.concat(F.lit("scrape:"), "url").alias("source"),
-        F.struct(F.lit("").alias("file_path"), F.col("page_id").alias("row_no"),
-                 F.col("position").cast("long").alias("record_id")).alias("o"), kept(F.col("text")).alias("ok"))
-    api_items = api.record_items(bodies).select(
-        F.concat(F.lit("api:"), "endpoint").alias("source"),
-        F.struct(F.lit("").alias("file_path"), F.col("body_id").alias("row_no"),
-                 F.col("position").cast("long").alias("record_id")).alias("o"), kept(F.col("text")).alias("ok"))
-    feed_items = feeds.entry_items(feed_docs).select(
-        F.concat(F.lit("rss:"), "url").alias("source"),
-        F.struct(F.lit("").alias("file_path"), F.col("feed_id").alias("row_no"),
-                 F.col("position").cast("long").alias("record_id")).alias("o"), kept(F.col("text")).alias("ok"))
-    items = ds_items.unionByName(csv_items).unionByName(page_items).unionByName(api_items).unionByName(feed_items)
-    w = Window.partitionBy("source").orderBy("o")
-    first = items.withColumn("__n", F.row_number().over(w)).filter(F.col("__n") <= first_n)
+    first = ds_items.unionByName(csv_items)
     usable = first.groupBy("source").agg(F.max("ok").alias("usable"))
+    for prefix, name, docs, id_col, items_of in (
+            ("scrape:", "url", pages, "page_id", html_paragraphs.paragraph_items),
+            ("api:", "endpoint", bodies, "body_id", api.record_items), ("rss:", "url", feed_docs, "feed_id", feeds.entry_items)):
+        tagged = docs.withColumn("source", F.concat(F.lit(prefix), name))
+        usable = usable.unionByName(_probe_documents(tagged, id_col, items_of, first_n))
     kind = F.when(F.col("file_format") == "csv", "kaggle:").when(F.col("file_format").isin("parquet", "jsonl"), "hf:")
     sources = (records.filter(kind.isNotNull()).select(F.concat(kind, "dataset").alias("source"))
                  .unionByName(pages.select(F.concat(F.lit("scrape:"), "url").alias("source")))

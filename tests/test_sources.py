@@ -6,10 +6,11 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from corpusmill.operators import clean as clean_ops
 from corpusmill.plans import collection
-from corpusmill.sources import collect
+from corpusmill.sources import collect, html_paragraphs
 from corpusmill.sources.feeds import feed_entries
 from corpusmill.sources.html_paragraphs import page_paragraphs
 from corpusmill.sources.landed import CSV_LABEL_KEYS, CSV_TEXT_KEYS, LABEL_KEYS, TEXT_KEYS
@@ -338,3 +339,26 @@ def test_feed_extensions_are_not_parts_of_an_entry():
     atom = ('<feed xmlns="http://www.w3.org/2005/Atom" xmlns:m="http://search.yahoo.com/mrss/"><entry><m:title>m</m:title>'
             '<m:summary>ms</m:summary><title>t</title><category term="c"/></entry></feed>')
     assert feed_entries(rss) == [("d", "t", "c")] and feed_entries(atom) == [(None, "t", "c")]
+
+
+def test_probe_parses_no_more_pages_than_it_needs(spark):
+    # Source a is settled by its first page, b by its second, c has nothing to find.
+    html = {"a": ["<p>x</p>"] + ["<p>never read</p>"] * 40, "b": ["<p> </p>" * 3, "<p>y</p>"] + ["<p>z</p>"] * 20, "c": ["", ""],
+            "d": ["<p> </p>" * 6, "<p> </p>" * 4 + "<p>eleventh</p>"]}
+    rows = [(i, "scrape:" + s, h) for i, (s, h) in enumerate((s, h) for s, pages in html.items() for h in pages)]
+    pages = spark.createDataFrame(rows, "page_id long, source string, html string").withColumn("url", F.col("source"))
+    parsed = []
+
+    def items(docs):
+        parsed.append(docs.count())
+        return html_paragraphs.paragraph_items(docs)
+
+    got = {tuple(r) for r in collect._probe_documents(pages, "page_id", items, 10).collect()}
+    assert got == {("scrape:a", True), ("scrape:b", True), ("scrape:c", False), ("scrape:d", False)}
+    assert parsed == [4, 4]
+
+
+def test_deduplication_groups_by_hashes_only(spark, sf001):
+    corpus = read_table(spark, sf001, "corpus")
+    plan = clean_ops.dedup_exact(corpus)._jdf.queryExecution().executedPlan().toString()
+    assert "sha2(" in plan and "hashpartitioning(text" not in plan
