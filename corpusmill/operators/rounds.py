@@ -16,6 +16,8 @@ from corpusmill.operators import active, evaluate
 from corpusmill.operators import features as feat
 from corpusmill.operators.models import fit_bundle, score
 
+# A backtest fits many models and only ranks rows by them.
+TOLERANCE = 1e-4
 HISTORY_SCHEMA = "strategy string, iteration int, n_labeled long, accuracy double, f1 double"
 
 
@@ -29,7 +31,7 @@ def run_rounds(split: DataFrame, strategy: str = "entropy", iterations: int = 5,
     for i in range(iterations + 1):
         labeled = split.filter((F.col("split") == "seed") | F.col("row_id").isin(moved))
         n_labeled = labeled.count()
-        bundle, _ = fit_bundle(labeled, "logreg", max_terms)
+        bundle, _ = fit_bundle(labeled, "logreg", max_terms, TOLERANCE)
         pred = score(bundle, test, ["label"])
         m = evaluate.evaluation_metrics(pred).first()
         history.append((strategy, i, n_labeled, float(m["accuracy"]), float(m["f1_macro"])))
