@@ -106,6 +106,41 @@ def train_calibrated_svm(spark: SparkSession, root: str) -> DataFrame:
     return _fit_and_score(spark, root, "svm")
 
 
+def run_model_comparison(spark: SparkSession, labeled: DataFrame, out_dir: str) -> DataFrame:
+    """Fit every classifier on the same split and features and save the best.
+
+    The best model has the highest macro F1 (4 decimals; ties: the earlier in
+    ``models.MODELS``). Written under ``out_dir``: predictions of all models,
+    model_metrics, and of the best one model, class_report and
+    confusion_matrix. Returns the metrics, one row per model.
+    """
+    if labeled.isEmpty():
+        raise ValueError("no labeled rows to train on")
+    split = _stored(spark, splits.stratified_split(labeled), "comparison_split")
+    train = split.filter(F.col("split") == "train").select("row_id", "text", "label")
+    test = split.filter(F.col("split") == "test").select("row_id", "text", "label")
+    tfidf = feat.fit_tfidf(train)
+    fitted = {}
+    for name in models.MODELS:
+        bundle, config = fitted[name] = models.fit_bundle(train, name, tfidf=tfidf)
+        models.score(bundle, test, ["label"], config).write.parquet(f"{out_dir}/predictions/model={name}")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    metrics = evaluate.evaluation_metrics(predictions, ["model"]).withColumnRenamed("n", "n_test")
+    scores = {r["model"]: r["f1_macro"] for r in metrics.select("model", "f1_macro").collect()}
+    best = max(models.MODELS, key=scores.get)
+    metrics.withColumn("is_best", F.col("model") == best).write.parquet(f"{out_dir}/model_metrics")
+    models.save_bundle(*fitted[best], f"{out_dir}/model", spark)
+    chosen = predictions.filter(F.col("model") == best)
+    evaluate.class_report(chosen).write.parquet(f"{out_dir}/class_report")
+    evaluate.confusion_matrix(chosen).write.parquet(f"{out_dir}/confusion_matrix")
+    return spark.read.parquet(f"{out_dir}/model_metrics")
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """Test metrics of all four classifiers on the cleaned, labeled corpus."""
+    return run_model_comparison(spark, labeled_rows(spark, root), scratch_dir(spark, "model_comparison"))
+
+
 def top_model_terms(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
     """The most negative and most positive terms of a pos/neg logistic model."""
     split = split_rows(spark, root)

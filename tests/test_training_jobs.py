@@ -53,3 +53,28 @@ def test_selection_scores_are_those_of_fresh_fits(spark, labeled):
         bundle, _ = models.fit_bundle(split.where(rows))
         scored = models.score(bundle, test, ["label"]).collect()
         assert accuracy == pytest.approx(np.mean([r.label == r.prediction for r in scored]), abs=1e-4)
+
+
+def test_best_of_all_models_is_saved(spark, labeled, tmp_path):
+    out = f"file://{tmp_path}/comparison"
+    rows = {r.model: r for r in training.run_model_comparison(spark, labeled, out).collect()}
+    assert set(rows) == set(models.MODELS) and all(r.n_test == 40 for r in rows.values())
+    top = max(r.f1_macro for r in rows.values())
+    assert [m for m in models.MODELS if rows[m].is_best] == [m for m in models.MODELS if rows[m].f1_macro == top][:1]
+    bundle, config = models.load_bundle(f"{out}/model", spark)
+    assert rows[config["model"]].is_best and config["classes"] == ["neg", "pos"]
+    cells = spark.read.parquet(f"{out}/confusion_matrix").collect()
+    assert sum(c.n for c in cells) == 40
+
+
+@pytest.mark.parametrize("model", models.MODELS)
+def test_every_model_scores_the_same_after_loading(spark, labeled, tmp_path, model):
+    train, test = labeled.where("row_id % 5 > 0"), labeled.where("row_id % 5 = 0")
+    bundle, config = models.fit_bundle(train, model)
+    path = f"file://{tmp_path}/bundle"
+    models.save_bundle(bundle, config, path, spark)
+    again, stored = models.load_bundle(path, spark)
+    assert stored == config and config["n_train"] == 160
+    first = models.score(bundle, test, ["label"], config).orderBy("row_id").collect()
+    assert first == models.score(again, test, ["label"], stored).orderBy("row_id").collect()
+    assert np.mean([r.label == r.prediction for r in first]) > 0.9
