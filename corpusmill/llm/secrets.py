@@ -7,9 +7,12 @@ few hold may be live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.llm.arrays import blocks, let, running
 from corpusmill.session import stage_table
 
 # kind: (pattern, group that holds the value, least length of the value).
@@ -31,27 +34,25 @@ MAX_OWNERS = 3
 SPAN = "struct<start:int,kind:int,end:int,hash:string>"
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans of all leftmost non-overlapping matches whose value has at least
-    ``least`` characters. Positions come from the lengths of the matches and
-    of the text between them."""
-    between = F.transform(F.split(text, pattern, -1), F.length)
+def _spans(text: Column, kind: str, pattern: str, group: int, fits: Callable[[Column], Column]) -> Column:
+    """Spans of all leftmost non-overlapping matches whose value ``fits``.
+    Positions come from the lengths of the matches and of the text between
+    them."""
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    parts = F.arrays_zip(between.alias("gap"), whole.alias("whole"), value.alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    sizes = F.transform(whole, F.length)
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
 
-    def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + part["gap"]
-        end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
-                        F.sha2(part["value"], 256).alias("hash"))
-        keep = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.concat(acc["found"], F.array(span)))
-                        .otherwise(acc["found"]).alias("found"))
+    def placed(m: Column) -> Column:
+        ends = running(F.zip_with(F.slice(m["gaps"], F.lit(1), F.size(m["sizes"])), m["sizes"], lambda g, s: g + s),
+                       F.lit(0), lambda at, size: at + size)
+        return let(ends, lambda end: F.array_compact(F.transform(m["values"], lambda value, i: F.when(
+            fits(value), F.struct((F.get(end, i) - F.get(m["sizes"], i)).alias("start"),
+                                  F.lit(KINDS.index(kind)).alias("kind"), F.get(end, i).alias("end"),
+                                  F.sha2(value, 256).alias("hash"))))))
 
-    found = F.aggregate(parts, empty, step)["found"]
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    matches = F.struct(gaps.alias("gaps"), sizes.alias("sizes"), values.alias("values"))
+    return F.when(text.rlike(pattern), let(matches, placed)).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
 def _looks_random(token: Column) -> Column:
@@ -75,20 +76,34 @@ def _looks_random(token: Column) -> Column:
 def _candidates(text: Column) -> Column:
     """Spans of every kind; unnamed tokens only where they have a fair number
     of different characters and look random."""
-    base = F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()])
-
-    def secret(s: Column) -> Column:
-        token = F.substring(text, s["start"] + 1, s["end"] - s["start"])
-        return (F.size(F.array_distinct(F.split(token, ""))) >= OPAQUE_DISTINCT) & _looks_random(token)
-
-    opaque = F.filter(_spans(text, "opaque", OPAQUE, 0, 20), secret)
+    base = F.concat(*[_spans(text, kind, pattern, group, lambda value, least=least: F.length(value) >= least)
+                      for kind, (pattern, group, least) in PATTERNS.items()])
+    opaque = _spans(text, "opaque", OPAQUE, 0, lambda token: (
+        F.size(F.array_distinct(F.split(token, ""))) >= OPAQUE_DISTINCT) & _looks_random(token))
     return F.struct(base.alias("base"), opaque.alias("opaque"))
 
 
 def _apart(found: Column) -> Column:
-    """Named spans, and the unnamed ones outside them."""
-    return F.concat(found["base"], F.filter(found["opaque"], lambda o: ~F.exists(
-        found["base"], lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"]))))
+    """Named spans, and the unnamed ones outside them.
+
+    In order of their starts, an unnamed span is outside when all named ones
+    up to it end before it and all later ones start after it.
+    """
+    never = F.lit(2**31 - 1)
+
+    def is_named(s: Column) -> Column:
+        return s["kind"] < len(PATTERNS)
+
+    def outside(spans: Column) -> Column:
+        ended = running(F.transform(spans, lambda s: F.when(is_named(s), s["end"]).otherwise(0)), F.lit(0), F.greatest)
+        begun = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(is_named(s), s["start"]).otherwise(never))),
+                                  never, F.least))
+        return let(F.struct(ended.alias("ended"), begun.alias("begun")), lambda near: F.filter(spans, lambda s, i: (
+            ~is_named(s) & (F.get(near["ended"], i) <= s["start"]) & (F.get(near["begun"], i) >= s["end"]))))
+
+    mixed = (F.size(found["base"]) > 0) & (F.size(found["opaque"]) > 0)
+    unnamed = F.when(mixed, let(F.array_sort(F.concat(found["base"], found["opaque"])), outside)).otherwise(found["opaque"])
+    return F.concat(found["base"], unnamed)
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -109,11 +124,16 @@ def _judged(found: DataFrame, max_owners: int) -> DataFrame:
         "start", "kind", "end", "hash", "owners", "repositories", "copied"))).alias("spans"))
 
 
+def _text_key(doc_id: Column, text: Column) -> Column:
+    """128 bits that stand for a text of a document."""
+    return F.unhex(F.md5(F.concat_ws(":", doc_id.cast("string"), text)))
+
+
 def _scanned(docs: DataFrame, id_col: str, owner: Column, repository: Column, text_col: str,
              keep: Column) -> DataFrame:
     """Candidates of every row beside ``keep``, written to the shared folder."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(keep.alias("row"), F.xxhash64(F.col(id_col), text).alias("text_key"),
+    rows = docs.select(keep.alias("row"), _text_key(F.col(id_col), text).alias("text_key"),
                        owner.cast("string").alias("owner"), repository.cast("string").alias("repository"),
                        _candidates(text).alias("found"))
     return stage_table(rows.withColumn("candidates", _apart(F.col("found"))).drop("found"), "secrets")
@@ -145,18 +165,30 @@ def span_list(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, live: str = "[credential]", copied: str = "[example credential]") -> Column:
-    """``text`` with every span replaced; overlapping spans are replaced once."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, s: Column) -> Column:
-        mark = F.when(s["copied"], F.lit(copied)).otherwise(F.lit(live))
-        out = F.when(s["start"] >= acc["at"], F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), mark)).otherwise(acc["out"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
-
-    done = F.aggregate(spans, start, step)
-    return F.when(F.size(spans) > 0, F.concat(done["out"], F.substring(
-        text, done["at"] + 1, F.length(text)))).otherwise(text)
+    """``text`` with every span replaced; overlapping spans are replaced once.
+
+    Finding a position means counting through the text, so every block of
+    spans first cuts out the part of the text that it covers.
+    """
+    def cuts(done: Column) -> Column:
+        """Text to keep before each span, and the mark after it."""
+        def cut(s: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(done, i - 1), F.lit(0))
+            return F.when(s["start"] >= at, F.struct(at.alias("start"), (s["start"] - at).alias("size"), F.when(
+                s["copied"], F.lit(copied)).otherwise(F.lit(live)).alias("mark")))
+        return F.array_compact(F.transform(spans, cut))
+
+    def replaced(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0)), F.element_at(block, -1)
+        part = F.substring(text, first["start"] + 1, last["start"] + last["size"] - first["start"])
+        return let(part, lambda p: F.array_join(F.transform(block, lambda c: F.concat(
+            F.substring(p, c["start"] - first["start"] + 1, c["size"]), c["mark"])), ""))
+
+    def whole(done: Column) -> Column:
+        return F.concat(F.array_join(F.transform(blocks(cuts(done)), replaced), ""),
+                        F.substring(text, F.element_at(done, -1) + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, let(running(spans["end"], F.lit(0), F.greatest), whole)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame, id_col: str, owner: Column, repository: Column, text_col: str = "text") -> DataFrame:
