@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 MAX_TERMS = 15000
 SELECTION_MAX_TERMS = 10000
+CHARS_PER_PARTITION = 4_000_000
 
 # Unigrams, then each adjacent pair joined by a space. The pairs zip the
 # token array with itself shifted by one, so the tokeniser runs once per row.
@@ -101,10 +102,14 @@ def tfidf_long(rows: DataFrame, terms: list[str], idf: list[float]) -> DataFrame
     count times idf, divided by the row's Euclidean norm. The vocabulary side
     of the join is at most ``max_terms`` rows and is broadcast. Texts move to
     their partition once, before they are taken apart; counts and norms then
-    need no further shuffle."""
+    need no further shuffle. Larger inputs get more partitions, not larger
+    ones, since a task holds the terms of all its texts."""
     spark = rows.sparkSession
+    size = F.length("text") if "text" in rows.columns else F.length(F.array_join("terms", " "))
+    chars = rows.agg(F.sum(size)).first()[0] or 0
+    parts = max(1, math.ceil(chars / CHARS_PER_PARTITION))
     vocab = spark.createDataFrame(list(zip(terms, idf)), "term string, idf double")
-    placed = rows.select("row_id", *(c for c in ("text", "terms") if c in rows.columns)).repartition("row_id")
+    placed = rows.select("row_id", *(c for c in ("text", "terms") if c in rows.columns)).repartition(parts, "row_id")
     occ = explode_terms(with_terms(placed).select("row_id", "terms"))
     tf = occ.join(F.broadcast(vocab), "term").groupBy("row_id", "term").agg(
         F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from corpusmill.operators import features as feat
 from corpusmill.operators import models, rounds
 from corpusmill.plans import training
 
@@ -78,3 +79,10 @@ def test_every_model_scores_the_same_after_loading(spark, labeled, tmp_path, mod
     first = models.score(bundle, test, ["label"], config).orderBy("row_id").collect()
     assert first == models.score(again, test, ["label"], stored).orderBy("row_id").collect()
     assert np.mean([r.label == r.prediction for r in first]) > 0.9
+
+
+def test_tfidf_gets_more_partitions_with_more_text(spark, labeled, monkeypatch):
+    monkeypatch.setattr(feat, "CHARS_PER_PARTITION", 500)
+    chars = sum(len(r.text) for r in labeled.collect())
+    weights = feat.tfidf_long(labeled, ["good", "film"], [1.0, 2.0])
+    assert weights.rdd.getNumPartitions() == -(-chars // 500)
