@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpusmill.operators import active, evaluate
 from corpusmill.operators import features as feat
 from corpusmill.operators.models import fit_bundle, score
+from corpusmill.session import stage_table
 
 # A backtest fits many models and only ranks rows by them.
 TOLERANCE = 1e-4
@@ -29,7 +30,9 @@ def run_rounds(split: DataFrame, strategy: str = "entropy", iterations: int = 5,
     moved: list[int] = []
     history = []
     for i in range(iterations + 1):
-        labeled = split.filter((F.col("split") == "seed") | F.col("row_id").isin(moved))
+        # Fitting reads these few rows many times, partly in one task: they
+        # are picked out of the whole table once.
+        labeled = stage_table(split.filter((F.col("split") == "seed") | F.col("row_id").isin(moved)), "al_labeled")
         n_labeled = labeled.count()
         bundle, _ = fit_bundle(labeled, "logreg", max_terms, TOLERANCE)
         pred = score(bundle, test, ["label"])

@@ -81,6 +81,19 @@ def test_every_model_scores_the_same_after_loading(spark, labeled, tmp_path, mod
     assert np.mean([r.label == r.prediction for r in first]) > 0.9
 
 
+def test_selection_fits_read_only_the_labeled_rows(spark, labeled, monkeypatch):
+    split = training.selection_split(spark, labeled, seed_size=20)
+    read, fit = [], rounds.fit_bundle
+
+    def watched(rows, *args):
+        read.append((rows.count(), set(rows.inputFiles()) & set(split.inputFiles())))
+        return fit(rows, *args)
+
+    monkeypatch.setattr(rounds, "fit_bundle", watched)
+    rounds.run_rounds(split, "random", iterations=1, batch=15)
+    assert read == [(20, set()), (35, set())]
+
+
 def test_tfidf_gets_more_partitions_with_more_text(spark, labeled, monkeypatch):
     monkeypatch.setattr(feat, "CHARS_PER_PARTITION", 500)
     chars = sum(len(r.text) for r in labeled.collect())
