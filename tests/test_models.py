@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.operators import features as feat
-from corpusmill.operators import models, splits
+from corpusmill.operators import linear, models, splits
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +130,25 @@ def test_svm_probabilities(toy):
     assert all(0 < r.probability[1] < 1 for r in rows)
 
 
+def test_margin_classifiers_share_few_passes(toy, monkeypatch):
+    """All SVMs of all folds are fitted together, to the optimum of the squared hinge loss."""
+    train, vectors = toy
+    passes, evaluate = [], linear._evaluate
+    monkeypatch.setattr(linear, "_evaluate", lambda *a, **k: passes.append(1) or evaluate(*a, **k))
+    x = np.array([vectors[i][1] for i in sorted(vectors)])
+    is_pos = np.array([1.0 if vectors[i][0] == "pos" else -1.0 for i in sorted(vectors)])
+    features, _, _ = feat.fit_tfidf(train, 30)
+    rows = linear.blocks(models.index_labels(features.transform(train), ["neg", "odd", "pos"]).withColumn(
+        "fold", F.col("row_id") % 3), ["label_idx", "fold"])
+    folds, classes = np.repeat(np.arange(3), 3), np.tile(np.arange(3), 3)
+    w = linear.minimise(rows, linear.margin_loss(folds, classes), np.zeros((9, x.shape[1] + 1)), 1e-9, 2000, joint=False)
+    assert len(passes) < 150
+    for fold in range(3):
+        used, v = np.arange(len(x)) % 3 != fold, w[3 * fold + 2]
+        short = np.maximum(1 - is_pos * (x @ v[:-1] + v[-1]), 0) * used
+        assert np.abs(v[:-1] - 2 * (is_pos * short) @ x).max() < 2e-3 and abs((is_pos * short).sum()) < 2e-3
+
+
 def test_training_profile_matches_brute_force(spark, labeled):
     from corpusmill.plans.training import profile
     rows = labeled.collect()
