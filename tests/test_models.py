@@ -149,6 +149,23 @@ def test_margin_classifiers_share_few_passes(toy, monkeypatch):
         assert np.abs(v[:-1] - 2 * (is_pos * short) @ x).max() < 2e-3 and abs((is_pos * short).sum()) < 2e-3
 
 
+def test_frequent_terms_do_not_slow_fits(monkeypatch):
+    """Made-up rows share their frequent terms, and two classes lie under noise."""
+    rng = np.random.default_rng(3)
+    shares = 1 / np.arange(1, 401)
+    x = (rng.random((4000, 400)) < shares * 8) * (1 + rng.random((4000, 400)))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    label = (x @ rng.normal(size=400) + rng.normal(size=4000) > 0).astype(float)
+    row, terms = np.nonzero(x)
+    block = np.bincount(row, minlength=4000), terms, x[row, terms], np.array([label, np.ones(4000)])
+    passes, evaluate = [], linear._evaluate
+    monkeypatch.setattr(linear, "_evaluate", lambda *a, **k: passes.append(1) or evaluate(*a, **k))
+    w = linear.minimise([block], linear.class_loss, np.zeros((1, 401)), 1e-9, 1000, joint=True)[0]
+    off = 1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))) - label
+    assert np.abs(off @ x + w[:-1]).max() < 0.05 and abs(off.sum()) < 0.05
+    assert len(passes) < 15
+
+
 def test_training_profile_matches_brute_force(spark, labeled):
     from corpusmill.plans.training import profile
     rows = labeled.collect()
