@@ -149,6 +149,15 @@ def test_margin_classifiers_share_few_passes(toy, monkeypatch):
         assert np.abs(v[:-1] - 2 * (is_pos * short) @ x).max() < 2e-3 and abs((is_pos * short).sum()) < 2e-3
 
 
+def test_small_fits_send_only_their_weights(toy, monkeypatch):
+    """The task that holds all rows takes the steps; none of them passes through the driver."""
+    train, _ = toy
+    sums, sum_rows = [], linear.sum_rows
+    monkeypatch.setattr(linear, "sum_rows", lambda *a: sums.append(1) or sum_rows(*a))
+    models.fit_bundle(train, "logreg", 30)
+    assert not sums
+
+
 def test_frequent_terms_do_not_slow_fits(monkeypatch):
     """Made-up rows share their frequent terms, and two classes lie under noise."""
     rng = np.random.default_rng(3)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from corpusmill import session
@@ -31,3 +35,25 @@ def test_local_cluster_is_not_local():
     assert not session._is_local(Fake)
     Fake.sparkContext.master = "local[8]"
     assert session._is_local(Fake)
+
+
+def test_threads_ship_the_package_once(monkeypatch):
+    added, together = [], threading.Barrier(3)
+
+    class Fake:
+        class sparkContext:
+            applicationId = "made up for the test"
+
+            @staticmethod
+            def addPyFile(path):
+                time.sleep(0.2)
+                added.append(path)
+
+    def ship(_):
+        together.wait()
+        session.ship_package(Fake)
+
+    monkeypatch.setattr(session, "_SHIPPED", set())
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(ship, range(3)))
+    assert len(added) == 1
