@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from corpusmill.functions import text as tx
 from corpusmill.operators import clean as ops
 from corpusmill.plans import cleaning
 from corpusmill.sources.tables import read_table
@@ -65,3 +66,11 @@ def test_dedup_is_stable_under_repartition(spark, sf001):
     assert a == b
     twice = {r.row_id for r in ops.dedup_normalized(ops.dedup_normalized(corpus)).collect()}
     assert twice == a
+
+
+def test_aggressive_cleaning_cleans_each_text_once(spark):
+    df = spark.createDataFrame([(1, "a <b>text</b>", "pos"), (2, None, "neg")], "row_id long, text string, label string")
+    plans = []
+    ops.clean(df, "aggressive", materialize=lambda d: plans.append(
+        d._jdf.queryExecution().optimizedPlan().toString()) or d)
+    assert plans[0].count(tx.TAG_PATTERN) == 1

@@ -107,6 +107,15 @@ def test_naive_bayes_matches_plain_sums(toy):
         assert np.allclose(r.probability, want) and r.prediction == classes[int(np.argmax(want))]
 
 
+def test_weighed_rows_are_the_features_of_their_texts(toy):
+    """Fits read them many times, so they must not take the texts apart again."""
+    train, vectors = toy
+    *_, weighed = feat.fit_and_weigh(train, 30)
+    assert {r.row_id: (r.label, r.features.toArray().tolist()) for r in weighed.collect()} == {
+        i: (label, v.tolist()) for i, (label, v) in vectors.items()}
+    assert "regexp" not in weighed._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("model", ["logreg", "logreg_balanced"])
 def test_logistic_fits_are_at_the_optimum(toy, model):
     train, vectors = toy
