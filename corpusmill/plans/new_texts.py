@@ -20,11 +20,9 @@ from corpusmill.sources.tables import read_table
 def unseen_texts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Cleaned rows of ``new`` whose text no row of ``old`` has, the first row
     per text. Null and empty texts are left out."""
-    def cleaned(df: DataFrame) -> DataFrame:
-        return clean.clean_texts(clean.normalize_labels(df)).filter(F.length("text") > 0)
-
-    known = cleaned(old).select(content_hash(F.col("text")).alias("known")).distinct()
-    fresh = clean.dedup_exact(cleaned(new))
+    known = clean.clean_texts(old).select(content_hash(F.col("text")).alias("known")).distinct()
+    # Empty texts go after the deduplication: a filter right behind the cleaning would clean each text twice.
+    fresh = clean.dedup_exact(clean.clean_texts(clean.normalize_labels(new))).filter(F.length("text") > 0)
     return fresh.join(known, content_hash(F.col("text")) == F.col("known"), "left_anti")
 
 
@@ -64,7 +62,7 @@ def process_new_texts(spark: SparkSession, root: str, cutoff: dt.datetime = UPSE
     # Compared as epoch microseconds, so the session time zone plays no part.
     before = F.unix_micros("collected_at") < F.lit(int(cutoff.timestamp() * 1_000_000))
     out = scratch_dir(spark, "new_texts_run")
-    known = clean.clean_texts(clean.normalize_labels(corpus.filter(before))).filter("label is not null and length(text) > 0")
-    clean.dedup_exact(known).select("row_id", "text", "label", F.lit("source").alias("origin"), F.lit(1.0).alias("confidence")) \
+    known = clean.clean_texts(clean.normalize_labels(corpus.filter(before))).filter("label is not null")
+    clean.dedup_exact(known).filter("length(text) > 0").select("row_id", "text", "label", F.lit("source").alias("origin"), F.lit(1.0).alias("confidence")) \
         .write.parquet(f"{out}/labeled")
     return add_new_texts(spark, corpus.filter(before), corpus.filter(~before), f"{out}/labeled", out)

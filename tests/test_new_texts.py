@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from corpusmill.functions import text as tx
 from corpusmill.plans import new_texts
 
 COLUMNS = "row_id long, text string, label string, source string, collected_at timestamp"
@@ -47,3 +48,10 @@ def test_new_texts_are_labeled_queued_and_added_once(spark, old, tmp_path):
     again = new_texts.add_new_texts(spark, old, new, table, f"file://{tmp_path}/second").collect()
     assert {r.row_id: r for r in again} == got
     assert sorted(r.row_id for r in spark.read.parquet(table).collect()) == [1001, 1002, 1003]
+
+
+def test_unseen_texts_cleans_each_text_once(spark):
+    rows = spark.createDataFrame([(1, "a <b>text</b>", "pos"), (2, "", "neg"), (3, None, None)], "row_id long, text string, label string")
+    found = new_texts.unseen_texts(rows.where("row_id > 1"), rows)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(tx.TAG_PATTERN) == 2
+    assert [r.text for r in found.collect()] == ["a text"]
