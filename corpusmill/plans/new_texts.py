@@ -20,7 +20,8 @@ from corpusmill.sources.tables import read_table
 def unseen_texts(old: DataFrame, new: DataFrame) -> DataFrame:
     """Cleaned rows of ``new`` whose text no row of ``old`` has, the first row
     per text. Null and empty texts are left out."""
-    known = clean.clean_texts(old).select(content_hash(F.col("text")).alias("known")).distinct()
+    # Never null, or the join would filter nulls out first and clean each text twice for that.
+    known = clean.clean_texts(old).select(F.coalesce(content_hash("text"), F.lit(b"")).alias("known")).distinct()
     # Empty texts go after the deduplication: a filter right behind the cleaning would clean each text twice.
     fresh = clean.dedup_exact(clean.clean_texts(clean.normalize_labels(new))).filter(F.length("text") > 0)
     return fresh.join(known, content_hash(F.col("text")) == F.col("known"), "left_anti")
